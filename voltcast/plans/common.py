@@ -35,6 +35,16 @@ def cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None
     return clean_sessions(typed, rate), rate
 
 
+def clean_columns(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Only ``columns`` of the cleaned sessions, checkpointed for jobs that scan them several times.
+
+    Keeping the projection narrow makes the checkpoint a small fraction of the
+    export (the free-text remarks never get copied).
+    """
+    clean, _ = cleaned(spark, data_dir)
+    return clean.select(*columns).checkpoint(eager=True)
+
+
 def store_uri(spark: SparkSession) -> str:
     """Object-store root that stages publish to (``voltcast.store.uri``)."""
     configured = spark.conf.get(STORE_URI_CONF, None)
