@@ -12,6 +12,11 @@ from __future__ import annotations
 from voltcast.functions.text import NULL_TOKENS
 from voltcast.schema import DURATION_BANDS, FEATURES, LONGEST_BAND, MONTH_LABELS, WEEKDAY_LABELS
 
+def _nan(col: str) -> str:
+    """NaN test that also catches NaN payloads some engines' ``isnan`` misses."""
+    return f"(CAST({col} AS VARCHAR) IN ('nan', '-nan', 'NaN'))"
+
+
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 
 
@@ -345,9 +350,9 @@ SERVING_CALL_COUNTS_SQL = """
 SELECT model_name, count(*) AS calls, CAST(sum(n_rows) AS BIGINT) AS rows_scored FROM scoring_log
 WHERE endpoint = '/predict' AND status_code = 200 AND model_name IS NOT NULL GROUP BY model_name
 """
-SERVING_LATENCY_HISTOGRAM_SQL = """
+SERVING_LATENCY_HISTOGRAM_SQL = f"""
 WITH obs AS (SELECT latency_seconds AS v FROM scoring_log WHERE endpoint = '/predict' AND status_code = 200
-             AND latency_seconds IS NOT NULL AND NOT isnan(latency_seconds)),
+             AND latency_seconds IS NOT NULL AND NOT {_nan('latency_seconds')}),
 b(le) AS (VALUES (0.005), (0.01), (0.025), (0.05), (0.075), (0.1), (0.25), (0.5), (0.75), (1.0), (2.5), (5.0),
                  (7.5), (10.0), ('inf'::DOUBLE))
 SELECT CAST(b.le AS DOUBLE) AS le, (SELECT count(*) FROM obs WHERE v <= b.le) AS cumulative_count,
@@ -372,10 +377,10 @@ QUALIFY row_number() OVER (PARTITION BY family ORDER BY written_at DESC, metrics
 """
 PROMOTE_CHAMPION_SQL = f"""
 SELECT {_REPORT_NAME} AS model_name, model_path, mae, rmse, r2, test_data, metrics_path FROM model_reports
-WHERE mae IS NOT NULL AND NOT isnan(mae) ORDER BY mae, model_name, metrics_path LIMIT 1
+WHERE mae IS NOT NULL AND NOT {_nan('mae')} ORDER BY mae, model_name, metrics_path LIMIT 1
 """
 _MISSING = ", ".join(
-    f"CASE WHEN {n} IS NULL{'' if n in ('hour_of_day', 'day_of_week', 'month', 'is_weekend') else f' OR isnan({n})'} "
+    f"CASE WHEN {n} IS NULL{'' if n in ('hour_of_day', 'day_of_week', 'month', 'is_weekend') else ' OR ' + _nan(n)} "
     f"THEN '{n}' END" for n in FEATURES
 )
 VALIDATE_FEATURE_FILES_SQL = f"""
