@@ -36,8 +36,8 @@ FAMILY_PARAMS = {
     "lr": {"kind": "ols"},
     "lr_scaled": {"kind": "ols", "scale": True},
     "dt": {"kind": "tree", "maxDepth": 5, "maxBins": 256},
-    "xgb": {"kind": "gbt", "maxIter": 100, "maxDepth": 5, "stepSize": 0.3, "maxBins": 64},
-    "lgb": {"kind": "gbt", "maxIter": 2000, "maxDepth": 4, "stepSize": 0.05, "maxBins": 64,
+    "xgb": {"kind": "gbt", "maxIter": 100, "maxDepth": 5, "stepSize": 0.3, "maxBins": 32},
+    "lgb": {"kind": "gbt", "maxIter": 2000, "maxDepth": 4, "stepSize": 0.05, "maxBins": 32,
             "minInstancesPerNode": 20},
 }
 
@@ -63,9 +63,11 @@ def build_pipeline(family: str, features=FEATURES, target: str = TARGET, **overr
             featuresCol="features", labelCol=target, predictionCol="prediction", seed=SEED, **params
         ))
     elif kind == "gbt":
+        # Checkpoints every 25 rounds keep the lineage of long fits short; caching
+        # node ids costs more than it saves on the shallow trees used here.
+        settings = {"lossType": "squared", "checkpointInterval": 25, "cacheNodeIds": False, **params}
         stages.append(GBTRegressor(
-            featuresCol="features", labelCol=target, predictionCol="prediction", seed=SEED,
-            lossType="squared", checkpointInterval=10, cacheNodeIds=True, **params
+            featuresCol="features", labelCol=target, predictionCol="prediction", seed=SEED, **settings
         ))
     else:
         raise ValueError(f"unknown model kind {kind!r}")
