@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltcast.operators.cleaning import clean_sessions, median_rate_value
+from voltcast.operators.cleaning import assign_hour, clean_sessions, median_rate_value, repair_start_hour
 from voltcast.session import checkpoint_dir, output_path
 from voltcast.sources.sessions import read_session_export, type_sessions
 
@@ -35,6 +35,19 @@ def cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None
     return clean_sessions(typed, rate), rate
 
 
+def cleaned_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sessions for jobs that read only fields imputation never touches.
+
+    Start time, start hour, hour bucket, station, labels and energy are the
+    same before and after imputation and reconciliation, so those jobs skip
+    the passes that compute the median charging rate.
+    """
+    typed = typed_sessions(spark, data_dir)
+    return assign_hour(repair_start_hour(typed)).drop(
+        "end_plugout", "end_plugout_hour", "duration_hours", "duration_category"
+    )
+
+
 def clean_columns(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     """Only ``columns`` of the cleaned sessions, checkpointed for jobs that scan them several times.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltcast.operators import profiles as P
 from voltcast.operators.demand import hourly_demand
-from voltcast.plans.common import clean_columns, cleaned, out, typed_sessions
+from voltcast.plans.common import clean_columns, cleaned, cleaned_starts, out, typed_sessions
 from voltcast.schema import CLEAN_SESSION_COLUMNS
 
 SAMPLE_SEED = 42
@@ -15,37 +15,38 @@ SAMPLE_SEED = 42
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum and mean session energy for each of the 24 start hours."""
-    return P.hour_of_day_profile(cleaned(spark, data_dir)[0])
+    return P.hour_of_day_profile(cleaned_starts(spark, data_dir))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy by start hour, one column per weekday Monday to Sunday."""
-    return P.weekday_hour_profile(cleaned(spark, data_dir)[0])
+    return P.weekday_hour_profile(cleaned_starts(spark, data_dir))
 
 
 def month_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy by start hour, one column per month Jan to Dec (years pooled)."""
-    return P.month_hour_profile(cleaned(spark, data_dir)[0])
+    return P.month_hour_profile(cleaned_starts(spark, data_dir))
 
 
 def weekend_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy by start hour for weekday and weekend sessions."""
-    return P.weekend_hour_profile(cleaned(spark, data_dir)[0])
+    return P.weekend_hour_profile(cleaned_starts(spark, data_dir))
 
 
 def station_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy, sessions and mean energy per station."""
-    return P.station_totals(cleaned(spark, data_dir)[0])
+    return P.station_totals(cleaned_starts(spark, data_dir))
 
 
 def station_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations above the upper interquartile fence of station totals."""
-    return P.station_iqr_outliers(cleaned(spark, data_dir)[0])
+    out(spark)
+    return P.station_iqr_outliers(cleaned_starts(spark, data_dir))
 
 
 def top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 stations with the most energy."""
-    return P.top_stations(cleaned(spark, data_dir)[0], k=15)
+    return P.top_stations(cleaned_starts(spark, data_dir), k=15)
 
 
 def demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,8 @@ def pairwise_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_energy_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skewness of log energy, missing energy taken as zero."""
-    return P.log_skew(clean_columns(spark, data_dir, ["el_kwh"]), "el_kwh")
+    out(spark)
+    return P.log_skew(cleaned_starts(spark, data_dir).select("el_kwh").checkpoint(eager=True), "el_kwh")
 
 
 def sample_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
