@@ -14,10 +14,10 @@ JOBS = {
         "reconcile_durations", "start_hour_repairs", "dedupe_sessions", "incomplete_sessions", "long_sessions")},
     **{n: getattr(demand, n) for n in (
         "hourly_demand", "station_hourly_demand", "build_demand_features", "build_station_features",
-        "category_demand_features", "slot_history")},
+        "category_demand_features", "slot_history", "station_demand_gaps")},
     **{n: getattr(models, n) for n in (
         "holdout_split", "backcast_split", "materialize_test_features", "edge_week_slice",
-        "naive_forecast_errors", "report_inventory", "latest_report_per_family", "promote_champion")},
+        "naive_forecast_errors", "station_naive_forecast_errors", "report_inventory", "latest_report_per_family", "promote_champion")},
     **{n: getattr(profiles, n) for n in (
         "station_totals", "top_stations", "station_iqr_outliers", "hour_of_day_profile", "weekday_hour_profile",
         "month_hour_profile", "weekend_hour_profile", "category_counts", "demand_summary", "box_stats",

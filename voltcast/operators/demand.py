@@ -29,3 +29,24 @@ def hourly_demand(sessions: DataFrame, keys: list[str] | tuple[str, ...] = ()) -
         F.count("*").alias("n_sessions"),
         F.avg("el_kwh").alias("avg_kwh"),
     )
+
+
+def demand_gaps(hourly: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Coverage of each hourly series: first and last hour, observed and clock hours, gaps.
+
+    Look-backs in the feature table count observed rows, so a series with many
+    missing hours has lags that reach further back in time than their names say.
+    """
+    from pyspark.sql import Window
+
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy("hour")
+    step = F.timestamp_diff("HOUR", F.lag("hour", 1).over(w), F.col("hour"))
+    spans = hourly.select(*keys, "hour", (step - 1).alias("gap"))
+    return spans.groupBy(*keys).agg(
+        F.min("hour").alias("first_hour"),
+        F.max("hour").alias("last_hour"),
+        F.count("*").alias("observed_hours"),
+        (F.timestamp_diff("HOUR", F.min("hour"), F.max("hour")) + 1).alias("clock_hours"),
+        F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_hours"),
+    ).withColumn("missing_hours", F.col("clock_hours") - F.col("observed_hours"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltcast.operators.demand import hourly_demand as hourly
+from voltcast.operators.demand import demand_gaps, hourly_demand as hourly
 from voltcast.operators.features import demand_features, slot_history as slot
 from voltcast.plans.common import out, store_uri, typed_sessions
 from voltcast.sources.tables import publish, write_and_reload
@@ -49,3 +49,10 @@ def category_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fridays at 10:00: demand, the slot's past-only mean and ``lag_168``."""
     return slot(hourly(typed_sessions(spark, data_dir)), hour_of_day=10, day_of_week=4)
+
+
+def station_demand_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: observed against clock hours and the longest run of hours without sessions."""
+    gaps = demand_gaps(hourly(typed_sessions(spark, data_dir), keys=["garage_id"]), keys=["garage_id"])
+    return gaps.select("garage_id", "first_hour", "last_hour", "observed_hours", "clock_hours",
+                       "missing_hours", "longest_gap_hours")

@@ -92,6 +92,24 @@ def naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def station_naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, errors of ``lag_24`` and ``hour_dow_mean`` on that station's last 720 feature rows.
+
+    The baseline a per-station model has to beat; stations with 720 feature
+    rows or fewer have no test split and no row.
+    """
+    keys = ["garage_id"]
+    feats = demand_features(hourly_demand(typed_sessions(spark, data_dir), keys=keys), keys=keys)
+    test = keyed_holdout_tail(feats, keys, HOLDOUT_ROWS).where(F.col("split") == "test")
+    long = test.select("garage_id", TARGET, F.explode(F.array(
+        F.struct(F.lit("lag_24").alias("predictor"), F.col("lag_24").alias("prediction")),
+        F.struct(F.lit("hour_dow_mean").alias("predictor"), F.col("hour_dow_mean").alias("prediction")),
+    )).alias("_p")).select("garage_id", TARGET, "_p.*")
+    return regression_metrics(long, TARGET, "prediction", by=["garage_id", "predictor"]).select(
+        "garage_id", "predictor", "n", "mae", "rmse", "r2"
+    )
+
+
 def _fit_and_predict(spark, split_df, family, feature_cols=FEATURES, **overrides):
     train = split_df.where(F.col("split") == "train")
     test = split_df.where(F.col("split") == "test")

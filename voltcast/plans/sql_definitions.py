@@ -388,6 +388,27 @@ SELECT file_key, row_in_file, arrived_at, feature_row_id, len(m) = 0 AS valid, m
 FROM (SELECT *, list_filter([{_MISSING}], lambda x: x IS NOT NULL) AS m FROM feature_batches)
 """
 
+STATION_DEMAND_GAPS_SQL = _PREFIX.rstrip("\n") + f", hourly AS ({_hourly(['garage_id'])})\n" + """
+SELECT garage_id, min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS observed_hours,
+  date_diff('hour', min(hour), max(hour)) + 1 AS clock_hours,
+  date_diff('hour', min(hour), max(hour)) + 1 - count(*) AS missing_hours,
+  coalesce(max(gap), 0) AS longest_gap_hours
+FROM (SELECT garage_id, hour, date_diff('hour', lag(hour) OVER (PARTITION BY garage_id ORDER BY hour), hour) - 1 AS gap
+      FROM hourly) GROUP BY garage_id
+"""
+STATION_NAIVE_FORECAST_ERRORS_SQL = (
+    _PREFIX.rstrip("\n") + f", hourly AS ({_hourly(['garage_id'])}), feats AS ({_features(['garage_id'])})\n"
+    + """, test AS (SELECT * FROM feats WHERE garage_id IN (SELECT garage_id FROM feats GROUP BY 1 HAVING count(*) > 720)
+               QUALIFY row_number() OVER (PARTITION BY garage_id ORDER BY hour DESC) <= 720),
+pairs AS (SELECT garage_id, 'lag_24' AS predictor, total_kwh AS y, lag_24 AS p FROM test
+          UNION ALL SELECT garage_id, 'hour_dow_mean', total_kwh, hour_dow_mean FROM test),
+agg AS (SELECT garage_id, predictor, count(*) AS n, avg(abs(y - p)) AS mae, avg((y - p) * (y - p)) AS mse,
+               sum((y - p) * (y - p)) AS sse, var_pop(y) * count(*) AS sst FROM pairs GROUP BY ALL)
+SELECT garage_id, predictor, n, mae, sqrt(mse) AS rmse,
+  CASE WHEN sst > 0 THEN 1 - sse / sst WHEN sse = 0 THEN 1.0 ELSE 0.0 END AS r2 FROM agg
+"""
+)
+
 # Every statement above, by the name of the job it describes.
 BY_JOB = {
     "ingest_sessions": INGEST_SESSIONS_SQL,
@@ -431,4 +452,6 @@ BY_JOB = {
     "latest_report_per_family": LATEST_REPORT_PER_FAMILY_SQL,
     "promote_champion": PROMOTE_CHAMPION_SQL,
     "validate_feature_files": VALIDATE_FEATURE_FILES_SQL,
+    "station_demand_gaps": STATION_DEMAND_GAPS_SQL,
+    "station_naive_forecast_errors": STATION_NAIVE_FORECAST_ERRORS_SQL,
 }
