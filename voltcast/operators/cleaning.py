@@ -17,7 +17,8 @@ from voltcast.functions.numeric import duration_band, ieee_divide
 from voltcast.functions.text import null_if_token
 from voltcast.functions.timefn import add_hours, elapsed_hours, hour_floor
 from voltcast.operators.order_stats import exact_quantiles
-from voltcast.sources.sessions import normalize_names
+from voltcast.session import checkpoint_dir
+from voltcast.sources.sessions import normalize_names, type_sessions
 
 RECONCILE_TOLERANCE_HOURS = 0.1
 
@@ -37,8 +38,11 @@ def charging_rates(sessions: DataFrame) -> DataFrame:
 
 def median_charging_rate(sessions: DataFrame) -> DataFrame:
     """One row ``rate, n_rates``: the exact median rate (null when there is none)."""
-    rates = charging_rates(sessions)
-    med = exact_quantiles(rates, "rate", [0.5], names=["rate"]).select(F.lit(1).alias("_k"), "rate")
+    checkpoint_dir(sessions.sparkSession)
+    rates = charging_rates(sessions).checkpoint(eager=True)
+    med = exact_quantiles(rates, "rate", [0.5], names=["rate"], materialize=False).select(
+        F.lit(1).alias("_k"), "rate"
+    )
     total = rates.agg(F.count("*").alias("n_rates")).withColumn("_k", F.lit(1))
     return total.join(med, "_k", "left").select("rate", "n_rates")
 
@@ -166,42 +170,46 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def quality_counts(raw: DataFrame, typed: DataFrame, clean: DataFrame, rate: float | None) -> DataFrame:
-    """Counts of raw defects and of what cleaning repaired or left behind, in one row."""
+def quality_counts(raw: DataFrame, rate: float | None) -> DataFrame:
+    """Counts of raw defects and of what cleaning repaired or left behind, in one row.
+
+    Flags are set on each row as it goes through the repairs, so one pass
+    counts everything; distinct full rows take one more (map-side combined)
+    aggregation.
+    """
     raw_n = normalize_names(raw)
-    parse = typed.select(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("end_plugout").isNull() & F.col("duration_hours").isNull()
-                   & F.col("duration_category").isNull()).alias("incomplete"),
-        F.count_if(F.col("end_plugout").isNull() & F.col("duration_hours").isNull()).alias("imputed"),
-        F.count_if(F.col("start_plugin").isNotNull() & (
-            F.col("start_plugin_hour").isNull() | (F.col("start_plugin_hour") != F.hour("start_plugin"))
-        )).alias("start_hour_fixed"),
-    )
-    raw_checks = raw_n.select(
-        F.count_if(null_if_token(F.col("start_plugin")).isNotNull()).alias("start_text"),
-        F.count_if(null_if_token(F.col("el_kwh")).isNotNull()).alias("kwh_text"),
+    keep = raw_n.select(
+        "*", F.col("start_plugin").alias("_start_text"), F.col("el_kwh").alias("_kwh_text")
     )
-    parsed = typed.select(
-        F.count_if(F.col("start_plugin").isNotNull()).alias("start_ok"),
-        F.count_if(F.col("el_kwh").isNotNull()).alias("kwh_ok"),
-    )
-    reconciled = reconciled_sessions(typed, rate).agg(F.count("*").alias("reconciled"))
+    df = type_sessions(keep)
+    missing_both = F.col("end_plugout").isNull() & F.col("duration_hours").isNull()
+    df = df.withColumns({
+        "_imputed": missing_both,
+        "_incomplete": missing_both & F.col("duration_category").isNull(),
+        "_start_fixed": F.col("start_plugin").isNotNull() & (
+            F.col("start_plugin_hour").isNull() | (F.col("start_plugin_hour") != F.hour("start_plugin"))
+        ),
+    })
+    df = impute_missing(df, rate)
+    actual = elapsed_hours(F.col("start_plugin"), F.col("end_plugout"))
+    df = df.withColumn("_reconciled", F.abs(F.col("duration_hours") - actual) > F.lit(RECONCILE_TOLERANCE_HOURS))
+    df = reconcile_durations(df)
     band_now = duration_band(F.col("duration_hours"))
-    cleaned = clean.select(
+    counts = df.agg(
+        F.count("*").alias("rows"),
+        F.count_if(null_if_token(F.col("_start_text")).isNotNull() & F.col("start_plugin").isNull())
+        .alias("unparsed_start"),
+        F.count_if(null_if_token(F.col("_kwh_text")).isNotNull() & F.col("el_kwh").isNull()).alias("unparsed_kwh"),
+        F.count_if("_incomplete").alias("incomplete"),
+        F.count_if("_imputed").alias("imputed"),
+        F.count_if(F.coalesce(F.col("_reconciled"), F.lit(False))).alias("reconciled"),
+        F.count_if("_start_fixed").alias("start_hour_fixed"),
         F.count_if(F.col("duration_category").isNotNull() & F.col("duration_hours").isNotNull()
                    & (F.col("duration_category") != band_now)).alias("stale_bands"),
         F.count_if(F.col("duration_hours") < 0).alias("negative_durations"),
     )
     distinct_rows = raw.dropDuplicates().agg(F.count("*").alias("distinct_rows"))
-    return (
-        parse.crossJoin(distinct_rows).crossJoin(raw_checks).crossJoin(parsed)
-        .crossJoin(reconciled).crossJoin(cleaned)
-        .select(
-            "rows", "distinct_rows",
-            (F.col("start_text") - F.col("start_ok")).alias("unparsed_start"),
-            (F.col("kwh_text") - F.col("kwh_ok")).alias("unparsed_kwh"),
-            "incomplete", "imputed", "reconciled", "start_hour_fixed", "stale_bands",
-            "negative_durations",
-        )
+    return counts.crossJoin(distinct_rows).select(
+        "rows", "distinct_rows", "unparsed_start", "unparsed_kwh", "incomplete", "imputed", "reconciled",
+        "start_hour_fixed", "stale_bands", "negative_durations",
     )

@@ -42,12 +42,15 @@ def exact_quantiles(
     keys: list[str] | tuple[str, ...] = (),
     names: list[str] | None = None,
     band_limit: int = DEFAULT_BAND_LIMIT,
+    materialize: bool = True,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group with at least one non-null, non-NaN value:
     ``keys…, n, <names…>``. The values are scanned a few times; nothing larger
-    than ``band_limit`` values per group is ever ranked in one task.
+    than ``band_limit`` values per group is ever ranked in one task. With
+    ``materialize`` the narrow ``(keys, value)`` projection is checkpointed
+    once, so the input plan (parsing, joins) runs a single time.
     """
     keys = list(keys)
     names = names or [f"q{i}" for i in range(len(probs))]
@@ -56,6 +59,8 @@ def exact_quantiles(
         df.select(*keys, F.col(value).cast("double").alias("v"))
         .where(F.col("v").isNotNull() & ~F.isnan("v"))
     )
+    if materialize:
+        values = values.checkpoint(eager=True)
     prob_rows = F.array(*[
         F.struct(F.lit(i).alias("j"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)
     ])

@@ -114,12 +114,13 @@ def unpivot_measures(df: DataFrame, measures: list[str], keys: list[str] = (), m
 
 def describe(df: DataFrame, measures: list[str]) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max per measure (nulls ignored)."""
-    long = unpivot_measures(df, measures).where(F.col("value").isNotNull())
+    long = unpivot_measures(df, measures).where(F.col("value").isNotNull()).checkpoint(eager=True)
     moments = long.groupBy("measure").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"),
     )
-    quart = exact_quantiles(long, "value", [0.25, 0.5, 0.75], keys=["measure"], names=["p25", "p50", "p75"])
+    quart = exact_quantiles(long, "value", [0.25, 0.5, 0.75], keys=["measure"], names=["p25", "p50", "p75"],
+                            materialize=False)
     return moments.join(quart.drop("n"), "measure", "left").select(
         "measure", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
     )
@@ -157,7 +158,8 @@ def histograms(long: DataFrame, bins: dict[str, int]) -> DataFrame:
     without values has no rows.
     """
     spark = long.sparkSession
-    values = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    values = long.where(F.col("value").isNotNull() & ~F.isnan("value")).select("measure", "value")
+    values = values.checkpoint(eager=True)
     spec = spark.createDataFrame([(m, int(b)) for m, b in bins.items()], "measure string, bins int")
     bounds = values.groupBy("measure").agg(F.min("value").alias("lo"), F.max("value").alias("hi")) \
         .join(F.broadcast(spec), "measure")
@@ -197,8 +199,10 @@ def box_statistics(long: DataFrame, keys: list[str]) -> DataFrame:
     ``long`` has ``keys…`` and ``value``; nulls are ignored.
     """
     keys = list(keys)
-    values = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    quart = exact_quantiles(values, "value", [0.25, 0.5, 0.75], keys=keys, names=["q1", "median", "q3"])
+    values = long.where(F.col("value").isNotNull() & ~F.isnan("value")).select(*keys, "value")
+    values = values.checkpoint(eager=True)
+    quart = exact_quantiles(values, "value", [0.25, 0.5, 0.75], keys=keys, names=["q1", "median", "q3"],
+                            materialize=False)
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1")).checkpoint(eager=True)
     fence_lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
     fence_hi = F.col("q3") + F.lit(1.5) * F.col("iqr")

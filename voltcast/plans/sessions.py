@@ -74,9 +74,9 @@ def long_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw defects and repairs, counted in one row."""
-    raw = raw_sessions(spark, data_dir)
-    clean, rate = cleaned(spark, data_dir)
-    return C.quality_counts(raw, typed_sessions(spark, data_dir), clean, rate)
+    out(spark)
+    rate = C.median_rate_value(typed_sessions(spark, data_dir))
+    return C.quality_counts(raw_sessions(spark, data_dir), rate)
 
 
 def partition_sessions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,9 +63,23 @@ def type_sessions(raw: DataFrame) -> DataFrame:
     return df.select(*exprs, *extra)
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer tasks than the cluster has cores.
+
+    A large export in one file with one row group is read by a single task,
+    and typing is CPU-bound text parsing. Large inputs arrive in many files
+    and row groups and are left alone; column pruning still applies, so only
+    the columns a job needs are redistributed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_session_export(spark: SparkSession, path: str) -> DataFrame:
     """Raw export stored as Parquet (all fields text except the id)."""
-    return spark.read.parquet(path)
+    return spread_narrow_scan(spark.read.parquet(path))
 
 
 def read_session_csv(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8") -> DataFrame:
