@@ -53,8 +53,10 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row with the champion's prediction, written per run and source file."""
     name, model = champion(spark, data_dir)
     scored = score(read_input(spark, data_dir, "feature_batches"), model, name)
-    path = out(spark, "predictions", "table", f"run_id={run_id()}")
+    run = run_id()
+    path = out(spark, "predictions", "table", f"run_id={run}")
     result = write_and_reload(spark, scored.withColumn("source", F.col("file_key")), path, ("source",))
+    write_table(scoring_receipts(path, result), out(spark, "predictions", "receipts", f"run_id={run}"))
     return result.drop("source").select(*scored.columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voltcast.operators import cleaning as C
 from voltcast.plans.common import cleaned, out, raw_sessions, store_uri, typed_sessions
 from voltcast.schema import CLEAN_SESSION_COLUMNS
+from voltcast.sources.sessions import read_session_csv, type_sessions
 from voltcast.sources.tables import publish, write_and_reload, write_table
 
 
@@ -19,6 +20,15 @@ def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def ingest_csv_export(spark: SparkSession, csv_path: str, table_uri: str, store: str | None = None) -> DataFrame:
+    """A ``;``-separated CSV export to the typed Parquet table, also published when ``store`` is given."""
+    typed = type_sessions(read_session_csv(spark, csv_path))
+    result = write_and_reload(spark, typed, table_uri)
+    if store:
+        publish(result, store, "sessions")
+    return result
+
+
 def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired sessions with the hour bucket, written as Parquet."""
     clean, _ = cleaned(spark, data_dir)

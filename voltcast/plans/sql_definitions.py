@@ -409,6 +409,28 @@ SELECT garage_id, predictor, n, mae, sqrt(mse) AS rmse,
 """
 )
 
+_RAW_TOKENS = f"({_TOKENS})"
+SESSION_QUALITY_COUNTS_SQL = over_sessions(f"""
+SELECT (SELECT count(*) FROM charge_sessions) AS rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM charge_sessions)) AS distinct_rows,
+  (SELECT count(*) FROM charge_sessions c WHERE Start_plugin NOT IN {_RAW_TOKENS}
+     AND {_time('Start_plugin')} IS NULL) AS unparsed_start,
+  (SELECT count(*) FROM charge_sessions c WHERE El_kWh NOT IN {_RAW_TOKENS} AND {_decimal('El_kWh')} IS NULL)
+    AS unparsed_kwh,
+  (SELECT count(*) FROM typed WHERE end_plugout IS NULL AND duration_hours IS NULL AND duration_category IS NULL)
+    AS incomplete,
+  (SELECT count(*) FROM typed WHERE end_plugout IS NULL AND duration_hours IS NULL) AS imputed,
+  (SELECT count(*) FROM staged WHERE abs(duration_hours - {_ELAPSED}) > 0.1) AS reconciled,
+  (SELECT count(*) FROM typed WHERE start_plugin IS NOT NULL
+     AND (start_plugin_hour IS NULL OR start_plugin_hour <> hour(start_plugin))) AS start_hour_fixed,
+  (SELECT count(*) FROM clean WHERE duration_category IS NOT NULL AND duration_hours IS NOT NULL
+     AND duration_category <> {_band('duration_hours')}) AS stale_bands,
+  (SELECT count(*) FROM clean WHERE duration_hours < 0) AS negative_durations
+""")
+PARTITION_SESSIONS_BY_MONTH_SQL = over_sessions(
+    "SELECT *, CAST(year(start_plugin) AS INTEGER) AS year, CAST(month(start_plugin) AS INTEGER) AS month FROM clean"
+)
+
 # Every statement above, by the name of the job it describes.
 BY_JOB = {
     "ingest_sessions": INGEST_SESSIONS_SQL,
@@ -454,4 +476,6 @@ BY_JOB = {
     "validate_feature_files": VALIDATE_FEATURE_FILES_SQL,
     "station_demand_gaps": STATION_DEMAND_GAPS_SQL,
     "station_naive_forecast_errors": STATION_NAIVE_FORECAST_ERRORS_SQL,
+    "session_quality_counts": SESSION_QUALITY_COUNTS_SQL,
+    "partition_sessions_by_month": PARTITION_SESSIONS_BY_MONTH_SQL,
 }

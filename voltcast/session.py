@@ -36,7 +36,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
     A cluster must name a shared folder in ``spark.checkpoint.dir``. Only a
-    local-mode session without one gets a fresh folder of its own.
+    local-mode session without one falls back to a folder under the machine's
+    temporary directory, the same for every local session so that fitted
+    models and stream progress carry over between runs on that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,7 +50,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return sc.getCheckpointDir()
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running these jobs")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="voltcast-ckpt-"))
+    local = os.path.join(tempfile.gettempdir(), "voltcast-local", "checkpoints")
+    os.makedirs(local, exist_ok=True)
+    sc.setCheckpointDir(local)
     return sc.getCheckpointDir()
 
 
