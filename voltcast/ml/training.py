@@ -84,11 +84,16 @@ def _training_rows(train: DataFrame, features, target) -> tuple[DataFrame, int]:
 
 
 def fingerprint(train: DataFrame, family: str, features=FEATURES, target: str = TARGET, **overrides) -> str:
-    """Stable id of (training rows, family, parameters); independent of row order."""
+    """Stable id of (training rows, family, parameters); independent of row order.
+
+    Values are rounded to 9 decimals first, so sums that differ only in the
+    last bits (another summation order after a shuffle) give the same id.
+    """
     cols = [*features, target]
+    rounded = [F.round(F.col(c).cast("double"), 9) for c in cols]
     row = train.select(*cols).agg(
         F.count("*").alias("n"),
-        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h"),
+        F.sum(F.xxhash64(*rounded).cast("decimal(38,0)")).alias("h"),
     ).first()
     spec = json.dumps({"family": family, "params": {**FAMILY_PARAMS[family], **overrides},
                        "features": list(features), "target": target, "n": row["n"], "h": str(row["h"])},
