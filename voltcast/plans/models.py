@@ -286,10 +286,13 @@ def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
         "family", F.concat(F.col("family"), F.lit(f"_model_{stamp}")).alias("model_name"), "model_path",
         F.lit(test_uri).alias("test_data"), "n_train", F.col("n").alias("n_test"), "mae", "rmse", "r2",
     ).checkpoint(eager=True)
-    R.write_metrics(named, out(spark, "reports"))
+    reports_uri = out(spark, "reports")
+    R.write_metrics(named, reports_uri)
     log_runs(spark, named, trained_at)
-    candidates = named.select("model_path", "test_data", "mae", "rmse", "r2",
-                              F.concat(F.lit("runs/"), F.col("model_name")).alias("metrics_path")) \
+    written = R.read_metrics(spark, reports_uri).join(
+        named.select("model_path"), "model_path", "left_semi"
+    )
+    candidates = written.select("model_path", "test_data", "mae", "rmse", "r2", "metrics_path") \
         .unionByName(reports(spark, data_dir).select("model_path", "test_data", "mae", "rmse", "r2", "metrics_path"))
     R.write_registry(R.select_champion(candidates), registry_uri(spark))
     return named.select("family", "model_name", "n_train", "n_test", "mae", "rmse", "r2")
@@ -307,7 +310,7 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, model_path: str) ->
     scored = predict(model, test).select("hour", TARGET, "prediction",
                                           (F.col(TARGET) - F.col("prediction")).alias("residual"))
     name = model_path.rstrip("/").replace("\\", "/").rsplit("/", 1)[-1].rsplit(".", 1)[0]
-    result = write_and_reload(spark, scored, out(spark, "reports_residuals", name))
+    result = write_and_reload(spark, scored, out(spark, "residuals", name))
     m = regression_metrics(result, TARGET, "prediction").select(
         F.lit(name).alias("model_name"), F.lit(model_path).alias("model_path"),
         F.lit(test_features_uri(spark)).alias("test_data"), "mae", "rmse", "r2",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,6 +142,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_stream(spark, data_dir, "predict_requests").dropDuplicates(["request_id"])
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
+        started = time.time()
         name, model = _current_champion(spark, data_dir)
         answers = answer_requests(batch, model, name)
         target = f"{base}/answers/batch_id={batch_id}"
@@ -148,7 +150,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         written = spark.read.parquet(target)
         written.select(
             "request_id", F.col("received_at").alias("ts"), "model_name",
-            F.coalesce(F.size("predictions"), F.lit(0)).cast("long").alias("n_rows"), "status",
+            F.coalesce(F.size("predictions"), F.lit(0)).cast("long").alias("n_rows"),
+            F.lit(time.time() - started).alias("batch_seconds"), "status",
         ).write.mode("overwrite").parquet(f"{base}/scoring_log/batch_id={batch_id}")
 
     run_available(requests.writeStream.foreachBatch(answer_batch), f"{base}/checkpoint")
