@@ -125,11 +125,24 @@ def exact_quantiles(
             .otherwise(F.col("band_n")).alias("band_n"),
         ).checkpoint(eager=True)
 
-    members = _join_bands(values, bands, keys, bands.count())
-    w = Window.partitionBy(*band_keys).orderBy("v")
+    # Rank each distinct bracket once: before any narrowing every probability of
+    # a group shares the whole-group bracket.
+    brackets = bands.groupBy(*keys, "lo", "hi", "offset").agg(
+        F.collect_list(F.struct("j", "n", "frac", "k_lo", "k_hi")).alias("targets"),
+        F.array_distinct(F.flatten(F.collect_list(F.array("k_lo", "k_hi")))).alias("ranks"),
+    ).checkpoint(eager=True)
+    n_brackets = brackets.count()
+    members = _join_bands(values, brackets.select(*keys, "lo", "hi", "offset"), keys, n_brackets)
+    w = Window.partitionBy(*keys, "lo", "hi").orderBy("v")
     ranked = members.withColumn("rank", F.col("offset") + F.row_number().over(w) - 1)
+    wanted = brackets.select(*keys, "lo", "hi", "ranks")
+    wanted = F.broadcast(wanted) if n_brackets <= _BROADCAST_ROWS else wanted
+    hits = ranked.join(wanted, [*keys, "lo", "hi"]).where(F.array_contains("ranks", F.col("rank")))
+    per_target = hits.join(
+        brackets.select(*keys, "lo", "hi", F.explode("targets").alias("t")), [*keys, "lo", "hi"]
+    ).select(*keys, "v", "rank", "t.*")
     picked = (
-        ranked.where((F.col("rank") == F.col("k_lo")) | (F.col("rank") == F.col("k_hi")))
+        per_target.where((F.col("rank") == F.col("k_lo")) | (F.col("rank") == F.col("k_hi")))
         .groupBy(*band_keys, "n", "frac")
         .agg(
             F.max(F.when(F.col("rank") == F.col("k_lo"), F.col("v"))).alias("v_lo"),
