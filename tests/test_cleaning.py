@@ -118,3 +118,27 @@ def test_duplicates_removed_only_when_identical(spark):
     clean = C.clean_sessions(typed(spark, rows), rate=2.0)
     assert C.drop_duplicate_rows(clean).count() == 2
     assert clean.where(F.col("session_id") == 1).count() == 3
+
+
+def test_wall_clock_arithmetic_ignores_the_session_zone(spark):
+    # Made-up sessions inside and around a daylight-saving gap of a European zone.
+    rows = [session("31.03.2024 02:30", kwh=20, end="31.03.2024 16:40", hours="14,166667"),
+            session("31.03.2024 01:30", kwh=7)]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Oslo")
+    try:
+        out = C.clean_sessions(typed(spark, rows), rate=7.0).orderBy("session_id").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert out[0].duration_hours == 14.166667
+    assert out[1].end_plugout == dt.datetime(2024, 3, 31, 2, 30) and out[1].end_plugout_hour == 2
+
+
+def test_wall_clock_micros_round_trip(spark):
+    from voltcast.functions.timefn import from_wallclock_micros, wallclock_micros
+
+    df = spark.sql("SELECT explode(array(timestamp_ntz'1969-12-31 23:59:59.999999', "
+                   "timestamp_ntz'2024-03-31 02:30:00.5', timestamp_ntz'2000-02-29 00:00:00')) AS ts")
+    back = df.select("ts", from_wallclock_micros(wallclock_micros(F.col("ts"))).alias("b")).collect()
+    assert all(r.ts == r.b for r in back)
+    assert df.select(wallclock_micros(F.col("ts")).alias("m")).first().m == -1

@@ -21,9 +21,6 @@ _LAYOUTS = {
 }
 SESSION_LAYOUTS = ("dd.MM.yyyy HH:mm", "dd.MM.yyyy HH:mm:ss", "yyyy-MM-dd HH:mm:ss")
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def _canonical(text: Column, layouts) -> Column:
     expr = F.lit(None).cast("string")
     for name in reversed(layouts):
@@ -49,9 +46,40 @@ def hour_floor(ts: Column) -> Column:
     )
 
 
+_MICROS_PER_DAY = 86_400_000_000
+_EPOCH_DATE = "DATE'1970-01-01'"
+
+
+def wallclock_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to ``ts``, read as a wall clock.
+
+    Built from the date and time fields, so no time zone (and no
+    daylight-saving gap of the session's zone) enters the arithmetic.
+    """
+    days = F.datediff(F.to_date(ts), F.expr(_EPOCH_DATE)).cast("long")
+    seconds = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    return (
+        days * F.lit(_MICROS_PER_DAY)
+        + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + seconds
+    )
+
+
+def from_wallclock_micros(micros: Column) -> Column:
+    """Inverse of :func:`wallclock_micros`: a ``TIMESTAMP_NTZ`` from wall-clock microseconds."""
+    days = F.floor(micros / F.lit(_MICROS_PER_DAY))
+    rest = micros - days * F.lit(_MICROS_PER_DAY)
+    date = F.date_add(F.expr(_EPOCH_DATE), days.cast("int"))
+    hour = F.floor(rest / F.lit(3_600_000_000)).cast("int")
+    minute = F.floor((rest % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int")
+    seconds = ((rest % F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), hour, minute, seconds)
+
+
 def elapsed_hours(start: Column, end: Column) -> Column:
-    """Fractional hours from ``start`` to ``end`` (negative when ``end`` is earlier)."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(3.6e9)
+    """Fractional wall-clock hours from ``start`` to ``end`` (negative when ``end`` is earlier)."""
+    return (wallclock_micros(end) - wallclock_micros(start)) / F.lit(3.6e9)
 
 
 # Largest offset added to a timestamp, in hours (about a thousand years).
@@ -59,10 +87,10 @@ _MAX_OFFSET_HOURS = 8.0e6
 
 
 def add_hours(ts: Column, hours: Column) -> Column:
-    """``ts`` plus fractional ``hours``, truncated to whole microseconds; null when out of range."""
+    """``ts`` plus fractional ``hours`` on the wall clock, truncated to whole microseconds."""
     micros = (hours * F.lit(3.6e9)).cast("long")
     ok = hours.isNotNull() & (F.abs(hours) <= F.lit(_MAX_OFFSET_HOURS))
-    return F.when(ok, F.timestamp_add("MICROSECOND", micros, ts))
+    return F.when(ok, from_wallclock_micros(wallclock_micros(ts) + micros))
 
 
 def calendar_columns(hour: Column) -> dict[str, Column]:
@@ -78,12 +106,12 @@ def calendar_columns(hour: Column) -> dict[str, Column]:
 
 def ntz_to_instant(ts: Column) -> Column:
     """Wall-clock time read as UTC, as a ``TIMESTAMP`` (needed by watermarks)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts))
+    return F.timestamp_micros(wallclock_micros(ts))
 
 
 def instant_to_ntz(ts: Column) -> Column:
     """Inverse of :func:`ntz_to_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH))
+    return from_wallclock_micros(F.unix_micros(ts))
 
 
 def version_stamp(ts: Column) -> Column:

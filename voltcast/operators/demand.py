@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltcast.functions.timefn import hour_floor
+from voltcast.functions.timefn import hour_floor, wallclock_micros
 
 
 def hourly_demand(sessions: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -41,12 +41,15 @@ def demand_gaps(hourly: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> Da
 
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy("hour")
-    step = F.timestamp_diff("HOUR", F.lag("hour", 1).over(w), F.col("hour"))
+    def hours_between(a, b):
+        return ((wallclock_micros(b) - wallclock_micros(a)) / F.lit(3_600_000_000)).cast("long")
+
+    step = hours_between(F.lag("hour", 1).over(w), F.col("hour"))
     spans = hourly.select(*keys, "hour", (step - 1).alias("gap"))
     return spans.groupBy(*keys).agg(
         F.min("hour").alias("first_hour"),
         F.max("hour").alias("last_hour"),
         F.count("*").alias("observed_hours"),
-        (F.timestamp_diff("HOUR", F.min("hour"), F.max("hour")) + 1).alias("clock_hours"),
+        (hours_between(F.min("hour"), F.max("hour")) + 1).alias("clock_hours"),
         F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_hours"),
     ).withColumn("missing_hours", F.col("clock_hours") - F.col("observed_hours"))
