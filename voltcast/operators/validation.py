@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltcast.functions.numeric import is_missing
-from voltcast.functions.text import DECIMAL_PATTERN
 from voltcast.schema import FEATURES, INTEGER_FEATURES
 
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")

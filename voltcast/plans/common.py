@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltcast.operators.cleaning import assign_hour, clean_sessions, median_rate_value, repair_start_hour
 from voltcast.session import checkpoint_dir, output_path
 from voltcast.sources.sessions import read_session_export, type_sessions
+from voltcast.sources.tables import read_table
 
 STORE_URI_CONF = "voltcast.store.uri"
 
@@ -16,7 +17,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_table(spark, table_path(data_dir, name))
 
 
 def raw_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
