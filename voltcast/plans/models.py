@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,15 +161,22 @@ def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _family_metrics(spark, split_df, families, family_names=None, feature_cols=FEATURES):
-    """Fit each family on the train rows and compute its test errors; one aggregation for all."""
+    """Fit each family on the train rows and compute its test errors; one aggregation for all.
+
+    The families are independent, so they are fitted concurrently from driver
+    threads (Spark runs jobs of several threads side by side); the wall time
+    is that of the slowest family, not the sum.
+    """
     family_names = family_names or {f: f for f in families}
     n_train = split_df.where(F.col("split") == "train").count()
+    with ThreadPoolExecutor(max_workers=len(families)) as pool:
+        fitted = dict(zip(families, pool.map(
+            lambda fam: _fit_and_predict(spark, split_df, fam, feature_cols), families
+        )))
+    models = {fam: fitted[fam][0] for fam in families}
     scored = None
-    models = {}
     for fam in families:
-        model, pred = _fit_and_predict(spark, split_df, fam, feature_cols)
-        models[fam] = model
-        part = pred.select(F.lit(family_names[fam]).alias("family"), TARGET, "prediction")
+        part = fitted[fam][1].select(F.lit(family_names[fam]).alias("family"), TARGET, "prediction")
         scored = part if scored is None else scored.unionByName(part)
     metrics = regression_metrics(scored, TARGET, "prediction", by=["family"])
     return metrics.withColumn("n_train", F.lit(n_train).cast("long")), models
@@ -185,9 +193,13 @@ def compare_models_two_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = features(spark, data_dir)
     families = ["lr_scaled", "dt", "xgb", "lgb"]
     names = {"lr_scaled": "lr", "dt": "dt", "xgb": "xgb", "lgb": "lgb"}
+    splits = {"tail": holdout_tail(feats, HOLDOUT_ROWS), "head": holdout_head(feats, HOLDOUT_ROWS)}
+    with ThreadPoolExecutor(max_workers=len(splits)) as pool:
+        results = dict(zip(splits, pool.map(
+            lambda name: _family_metrics(spark, splits[name], families, names)[0], splits
+        )))
     result = None
-    for split_name, split_df in (("tail", holdout_tail(feats, HOLDOUT_ROWS)), ("head", holdout_head(feats, HOLDOUT_ROWS))):
-        metrics, _ = _family_metrics(spark, split_df, families, names)
+    for split_name, metrics in results.items():
         part = metrics.select(
             F.lit(split_name).alias("split"), "family", "n_train", F.col("n").alias("n_test"), "mae", "mse", "rmse"
         )
