@@ -431,6 +431,77 @@ PARTITION_SESSIONS_BY_MONTH_SQL = over_sessions(
     "SELECT *, CAST(year(start_plugin) AS INTEGER) AS year, CAST(month(start_plugin) AS INTEGER) AS month FROM clean"
 )
 
+STATION_HOLDOUT_SPLIT_SQL = (
+    _PREFIX.rstrip("\n") + f", hourly AS ({_hourly(['garage_id'])}), feats AS ({_features(['garage_id'])})\n"
+    + "SELECT garage_id, hour, CASE WHEN row_number() OVER (PARTITION BY garage_id ORDER BY hour DESC) <= 720 "
+    + "THEN 'test' ELSE 'train' END AS split FROM feats "
+    + "WHERE garage_id IN (SELECT garage_id FROM feats GROUP BY 1 HAVING count(*) > 720)"
+)
+STREAM_HOURLY_DEMAND_SQL = HOURLY_DEMAND_SQL
+REQUEST_RATE_PER_MINUTE_SQL = """
+SELECT time_bucket(INTERVAL 1 MINUTE, ts) AS window_start, count(*) AS calls, count(*) / 60.0 AS per_second
+FROM scoring_log WHERE endpoint = '/predict' GROUP BY 1
+"""
+STREAM_HOURLY_MODEL_CALLS_SQL = """
+SELECT model_name, date_trunc('hour', ts) AS hour, count(*) AS calls, CAST(sum(n_rows) AS BIGINT) AS rows_scored
+FROM scoring_log WHERE endpoint = '/predict' AND status_code = 200 AND model_name IS NOT NULL GROUP BY ALL
+"""
+
+
+def _record(path: str) -> str:
+    return f"json_extract_string(j, '$.Records[' || pos || ']{path}')"
+
+
+_NOTICES = f"""
+notices AS (SELECT notice_id, min(received_at) AS received_at, arg_min(payload, received_at) AS payload
+            FROM arrival_notices GROUP BY notice_id),
+readable AS (SELECT notice_id, received_at, payload::JSON AS j FROM notices
+             WHERE json_valid(payload) AND json_type(payload::JSON, '$.Records') = 'ARRAY'),
+records AS (SELECT notice_id, received_at, j, unnest(range(CAST(json_array_length(j, '$.Records') AS BIGINT))) AS pos FROM readable),
+parsed AS (
+  SELECT notice_id, CAST(pos AS INTEGER) AS record_pos, received_at,
+    {_record('.s3.bucket.name')} AS bucket,
+    url_decode(replace({_record('.s3.object.key')}, '+', ' ')) AS object_key,
+    TRY_CAST({_record('.s3.object.size')} AS BIGINT) AS size,
+    TRY_CAST(regexp_replace({_record('.eventTime')}, 'Z$', '') AS TIMESTAMP) AS event_time,
+    {_record('.eventName')} AS event_name
+  FROM records)
+"""
+PARSE_ARRIVAL_NOTICES_SQL = "WITH " + _NOTICES + "SELECT * FROM parsed"
+SCORE_NOTICES_SQL = "WITH " + _NOTICES + """,
+deliveries AS (SELECT file_key, arrived_at, count(*) AS n FROM feature_batches GROUP BY ALL),
+firsts AS (SELECT file_key, arg_min(n, arrived_at) AS n FROM deliveries GROUP BY file_key)
+SELECT p.notice_id, p.record_pos, p.object_key, coalesce(f.n, 0) AS rows_written,
+  CASE WHEN f.file_key IS NOT NULL THEN 'scored' ELSE 'missing' END AS status
+FROM parsed p LEFT JOIN firsts f ON p.object_key = f.file_key WHERE p.object_key IS NOT NULL
+"""
+
+
+def _instance_check(name: str) -> str:
+    kind = f"json_type(inst, '$.{name}')"
+    text = f"trim(json_extract_string(inst, '$.{name}'))"
+    if name in ("hour_of_day", "day_of_week", "month", "is_weekend"):
+        value = f"TRY_CAST(json_extract(inst, '$.{name}') AS DOUBLE)"
+        ok = (f"({kind} IN ('BIGINT', 'UBIGINT') OR ({kind} = 'DOUBLE' AND {value} = floor({value})) "
+              f"OR ({kind} = 'VARCHAR' AND regexp_full_match({text}, '[+-]?[0-9]+')))")
+    else:
+        ok = (f"({kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR ({kind} = 'VARCHAR' AND "
+              f"regexp_full_match({text}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')))")
+    return f"CASE WHEN NOT coalesce({ok}, false) THEN '{name}' END"
+
+
+VALIDATE_REQUEST_INSTANCES_SQL = f"""
+WITH q AS (SELECT request_id, any_value(body) AS body FROM predict_requests GROUP BY request_id),
+v AS (SELECT request_id, body::JSON AS j FROM q
+      WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT' AND json_type(body::JSON, '$.instances') = 'ARRAY'),
+i AS (SELECT request_id, j, unnest(range(CAST(json_array_length(j, '$.instances') AS BIGINT))) AS pos FROM v),
+f AS (SELECT request_id, pos, json_extract(j, '$.instances[' || pos || ']') AS inst FROM i),
+b AS (SELECT request_id, pos,
+        list_sort(list_filter([{", ".join(_instance_check(n) for n in FEATURES)}], lambda x: x IS NOT NULL)) AS bad
+      FROM f)
+SELECT request_id, CAST(pos AS INTEGER) AS pos, len(bad) = 0 AS valid, bad AS bad_fields FROM b
+"""
+
 # Every statement above, by the name of the job it describes.
 BY_JOB = {
     "ingest_sessions": INGEST_SESSIONS_SQL,
@@ -478,4 +549,11 @@ BY_JOB = {
     "station_naive_forecast_errors": STATION_NAIVE_FORECAST_ERRORS_SQL,
     "session_quality_counts": SESSION_QUALITY_COUNTS_SQL,
     "partition_sessions_by_month": PARTITION_SESSIONS_BY_MONTH_SQL,
+    "station_holdout_split": STATION_HOLDOUT_SPLIT_SQL,
+    "stream_hourly_demand": STREAM_HOURLY_DEMAND_SQL,
+    "request_rate_per_minute": REQUEST_RATE_PER_MINUTE_SQL,
+    "stream_hourly_model_calls": STREAM_HOURLY_MODEL_CALLS_SQL,
+    "parse_arrival_notices": PARSE_ARRIVAL_NOTICES_SQL,
+    "score_notices": SCORE_NOTICES_SQL,
+    "validate_request_instances": VALIDATE_REQUEST_INSTANCES_SQL,
 }
