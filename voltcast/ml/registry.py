@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 
 from voltcast.functions.text import model_base_name, model_family
 from voltcast.functions.timefn import parse_version_stamp
+from voltcast.session import run_tag
+from voltcast.sources.tables import path_exists
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("model_path", T.StringType()),
@@ -73,14 +75,21 @@ def registry_record(champion: DataFrame) -> DataFrame:
 
 
 def write_registry(champion: DataFrame, uri: str) -> str:
-    """Overwrite the registry with the champion's record (one JSON document)."""
-    registry_record(champion).coalesce(1).write.mode("overwrite").json(uri)
-    return uri
+    """Record the champion as the registry's current production entry (one JSON document).
+
+    Each run writes its own ``version=`` folder and readers take the newest,
+    so promoting replaces the production entry without deleting history.
+    """
+    path = f"{uri.rstrip('/')}/version={run_tag(champion.sparkSession)}"
+    registry_record(champion).coalesce(1).write.mode("overwrite").json(path)
+    return path
 
 
 def read_registry(spark: SparkSession, uri: str) -> DataFrame:
     """The champion as a flat row: ``model_name, model_path, mae, rmse, r2, test_data, metrics_path``."""
-    rec = spark.read.json(uri)
+    versions = spark.read.json(uri)
+    newest = versions.agg(F.max("version").alias("version"))
+    rec = versions.join(F.broadcast(newest), "version")
     return rec.select("production.model_name", "production.model_path", "production.metrics.mae",
                       "production.metrics.rmse", "production.metrics.r2", "production.test_data",
                       "production.metrics_path")
@@ -100,8 +109,14 @@ def read_metrics(spark: SparkSession, uri: str) -> DataFrame:
 
 
 def save_model(model: PipelineModel, store_uri: str, model_name: str) -> str:
+    """Store a model under its name; a stored model of that name is kept, never replaced.
+
+    Names carry the family and the minute of training, so an existing entry is
+    the same family fitted in the same minute.
+    """
     path = f"{store_uri.rstrip('/')}/{model_name}"
-    model.write().overwrite().save(path)
+    if not path_exists(SparkSession.active(), path):
+        model.write().save(path)
     return path
 
 

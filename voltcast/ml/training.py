@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltcast.schema import FEATURES, TARGET
+from voltcast.sources.tables import path_exists
 
 SEED = 42
 # Rows per training partition: the hourly table is small, and MLlib's tree
@@ -115,12 +116,13 @@ def fit_cached(train: DataFrame, family: str, cache_uri: str, features=FEATURES,
                **overrides) -> PipelineModel:
     """Like :func:`fit`, but reuse a model already fitted on the same rows and parameters."""
     path = f"{cache_uri.rstrip('/')}/{family}-{fingerprint(train, family, features, target, **overrides)}"
-    try:
+    spark = train.sparkSession
+    if path_exists(spark, path):
         return PipelineModel.load(path)
-    except Exception:
-        model = fit(train, family, features, target, **overrides)
-        model.write().overwrite().save(path)
-        return model
+    model = fit(train, family, features, target, **overrides)
+    if not path_exists(spark, path):
+        model.write().save(path)
+    return model
 
 
 def predict(model: PipelineModel, df: DataFrame, output: str = "prediction") -> DataFrame:

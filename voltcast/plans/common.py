@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltcast.operators.cleaning import assign_hour, clean_sessions, median_rate_value, repair_start_hour
-from voltcast.session import checkpoint_dir, output_path
+from voltcast.session import checkpoint_dir, output_path, shared_path
 from voltcast.sources.sessions import read_session_export, type_sessions
 from voltcast.sources.tables import read_table
 
@@ -62,9 +62,16 @@ def clean_columns(spark: SparkSession, data_dir: str, columns: list[str]) -> Dat
 def store_uri(spark: SparkSession) -> str:
     """Object-store root that stages publish to (``voltcast.store.uri``)."""
     configured = spark.conf.get(STORE_URI_CONF, None)
-    return configured.rstrip("/") if configured else output_path(spark, "store")
+    return configured.rstrip("/") if configured else shared(spark, "store")
 
 
 def out(spark: SparkSession, *parts: str) -> str:
+    """A folder of this run's outputs (replaced when the same run writes it again)."""
     checkpoint_dir(spark)
     return output_path(spark, *parts)
+
+
+def shared(spark: SparkSession, *parts: str) -> str:
+    """A folder of state kept across runs, which jobs only add to."""
+    checkpoint_dir(spark)
+    return shared_path(spark, *parts)

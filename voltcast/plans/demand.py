@@ -27,7 +27,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global hourly feature table, written (keeping ``hour``) and published."""
-    result = write_and_reload(spark, feature_table(spark, data_dir), out(spark, "features", "global"))
+    result = write_and_reload(spark, feature_table(spark, data_dir), out(spark, "features", "global"), replace=True)
     publish(result, store_uri(spark), "features")
     return result
 
@@ -36,7 +36,7 @@ def build_station_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table per station, written partitioned by station."""
     feats = demand_features(hourly(typed_sessions(spark, data_dir), keys=["garage_id"]), keys=["garage_id"])
     path = out(spark, "features", "by_station")
-    result = write_and_reload(spark, feats, path, partition_by=("garage_id",))
+    result = write_and_reload(spark, feats, path, partition_by=("garage_id",), replace=True)
     return result.select(*feats.columns)
 
 

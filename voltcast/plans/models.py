@@ -16,7 +16,7 @@ from voltcast.ml.splits import edge_slices, holdout_head, holdout_tail, keyed_ho
 from voltcast.ml.training import boosting_curve, fit_cached, predict
 from voltcast.operators.demand import hourly_demand
 from voltcast.operators.features import demand_features
-from voltcast.plans.common import out, read_input, store_uri, typed_sessions
+from voltcast.plans.common import out, read_input, shared, store_uri, typed_sessions
 from voltcast.schema import FAMILIES, FEATURES, TARGET
 from voltcast.sources.tables import publish, write_and_reload, write_table
 
@@ -27,11 +27,11 @@ SAME_HOUR_FEATURES = ["n_sessions", "avg_kwh", "hour_of_day", "day_of_week", "mo
 
 
 def model_store(spark: SparkSession) -> str:
-    return out(spark, "models")
+    return shared(spark, "models")
 
 
 def _cache(spark: SparkSession) -> str:
-    return out(spark, "models", "_fitted")
+    return shared(spark, "models", "_fitted")
 
 
 def run_stamp() -> str:
@@ -42,7 +42,7 @@ def run_stamp() -> str:
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global feature table, written once per run so later stages read a file."""
     feats = demand_features(hourly_demand(typed_sessions(spark, data_dir)))
-    return write_and_reload(spark, feats, out(spark, "features", "global"))
+    return write_and_reload(spark, feats, out(spark, "features", "global"), replace=True)
 
 
 def tail_split(spark: SparkSession, data_dir: str, n: int = HOLDOUT_ROWS) -> DataFrame:
@@ -73,7 +73,7 @@ def test_features_uri(spark: SparkSession) -> str:
 def materialize_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test side of the tail holdout, written where evaluation reads it."""
     test = tail_split(spark, data_dir).where(F.col("split") == "test").select("hour", TARGET, *FEATURES)
-    return write_and_reload(spark, test, test_features_uri(spark))
+    return write_and_reload(spark, test, test_features_uri(spark), replace=True)
 
 
 def edge_week_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def same_hour_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         "hour", TARGET, F.col("n_sessions").cast("double").alias("n_sessions"), "avg_kwh",
         F.hour("hour").alias("hour_of_day"), F.weekday("hour").alias("day_of_week"), F.month("hour").alias("month"),
     )
-    split_df = holdout_tail(write_and_reload(spark, cal, out(spark, "features", "same_hour")), HOLDOUT_ROWS)
+    split_df = holdout_tail(write_and_reload(spark, cal, out(spark, "features", "same_hour"), replace=True), HOLDOUT_ROWS)
     names = {"lr_scaled": "lr", "dt": "dt", "xgb": "xgb"}
     metrics, _ = _family_metrics(spark, split_df, list(names), names, SAME_HOUR_FEATURES)
     return metrics.select("family", "n_train", F.col("n").alias("n_test"), "mae", "rmse")
@@ -229,7 +229,7 @@ RUN_SCHEMA = T.StructType([
 
 
 def runs_uri(spark: SparkSession) -> str:
-    return out(spark, "runs")
+    return shared(spark, "runs")
 
 
 def log_runs(spark: SparkSession, metrics: DataFrame, trained_at: datetime) -> DataFrame:
@@ -271,7 +271,7 @@ def latest_report_per_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_uri(spark: SparkSession) -> str:
-    return out(spark, "registry")
+    return shared(spark, "registry")
 
 
 def promote_champion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +287,7 @@ def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     publish(feats, store_uri(spark), "features")
     split_df = holdout_tail(feats, HOLDOUT_ROWS)
     test_uri = test_features_uri(spark)
-    write_table(split_df.where(F.col("split") == "test").select("hour", TARGET, *FEATURES), test_uri)
+    write_table(split_df.where(F.col("split") == "test").select("hour", TARGET, *FEATURES), test_uri, replace=True)
     trained_at = datetime.now()
     stamp = trained_at.strftime("%Y%m%d_%H%M")
     metrics, models = _family_metrics(spark, split_df, FAMILIES)
@@ -298,7 +298,7 @@ def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
         "family", F.concat(F.col("family"), F.lit(f"_model_{stamp}")).alias("model_name"), "model_path",
         F.lit(test_uri).alias("test_data"), "n_train", F.col("n").alias("n_test"), "mae", "rmse", "r2",
     ).checkpoint(eager=True)
-    reports_uri = out(spark, "reports")
+    reports_uri = shared(spark, "reports")
     R.write_metrics(named, reports_uri)
     log_runs(spark, named, trained_at)
     written = R.read_metrics(spark, reports_uri).join(
@@ -322,10 +322,10 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, model_path: str) ->
     scored = predict(model, test).select("hour", TARGET, "prediction",
                                           (F.col(TARGET) - F.col("prediction")).alias("residual"))
     name = model_path.rstrip("/").replace("\\", "/").rsplit("/", 1)[-1].rsplit(".", 1)[0]
-    result = write_and_reload(spark, scored, out(spark, "residuals", name))
+    result = write_and_reload(spark, scored, out(spark, "residuals", name), replace=True)
     m = regression_metrics(result, TARGET, "prediction").select(
         F.lit(name).alias("model_name"), F.lit(model_path).alias("model_path"),
         F.lit(test_features_uri(spark)).alias("test_data"), "mae", "rmse", "r2",
     )
-    R.write_metrics(m, out(spark, "reports"))
+    R.write_metrics(m, shared(spark, "reports"))
     return result

@@ -13,7 +13,7 @@ from voltcast.ml.scoring import score
 from voltcast.ml.serving import answer_requests
 from voltcast.operators import monitoring as M
 from voltcast.operators.validation import missing_features, request_instances, validate_instances
-from voltcast.plans.common import out, read_input
+from voltcast.plans.common import out, read_input, shared
 from voltcast.plans.models import model_store, promote_champion
 from voltcast.sources.notices import parse_notices, unreadable_notices
 from voltcast.sources.tables import write_and_reload, write_table
@@ -33,8 +33,8 @@ def validate_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows checked for complete features; valid rows and rejects written apart."""
     checked = missing_features(read_input(spark, data_dir, "feature_batches"))
     base = out(spark, "feature_checks")
-    write_table(checked.where("valid").drop("missing_fields", "valid"), f"{base}/valid")
-    write_table(checked.where(~F.col("valid")), f"{base}/rejected")
+    write_table(checked.where("valid").drop("missing_fields", "valid"), f"{base}/valid", replace=True)
+    write_table(checked.where(~F.col("valid")), f"{base}/rejected", replace=True)
     return checked.select("file_key", "row_in_file", "arrived_at", "feature_row_id", "valid", "missing_fields")
 
 
@@ -55,8 +55,8 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score(read_input(spark, data_dir, "feature_batches"), model, name)
     run = run_id()
     path = out(spark, "predictions", "table", f"run_id={run}")
-    result = write_and_reload(spark, scored.withColumn("source", F.col("file_key")), path, ("source",))
-    write_table(scoring_receipts(path, result), out(spark, "predictions", "receipts", f"run_id={run}"))
+    result = write_and_reload(spark, scored.withColumn("source", F.col("file_key")), path, ("source",), replace=True)
+    write_table(scoring_receipts(path, result), out(spark, "predictions", "receipts", f"run_id={run}"), replace=True)
     return result.drop("source").select(*scored.columns)
 
 
@@ -72,7 +72,7 @@ def score_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the first delivery of every file a notice names; report what was written."""
     notices = read_input(spark, data_dir, "arrival_notices")
     base = out(spark, "notices")
-    write_table(unreadable_notices(notices), f"{base}/quarantine")
+    write_table(unreadable_notices(notices), f"{base}/quarantine", replace=True)
     records = parse_notices(notices).where(F.col("object_key").isNotNull())
     batches = read_input(spark, data_dir, "feature_batches")
     deliveries = batches.groupBy("file_key", "arrived_at").agg(F.count("*").alias("rows"))
@@ -83,7 +83,7 @@ def score_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = batches.join(wanted, ["file_key", "arrived_at"], "left_semi")
     name, model = champion(spark, data_dir)
     write_table(score(rows, model, name).withColumn("source", F.col("file_key")),
-                f"{base}/scored/run_id={run_id()}", ("source",))
+                f"{base}/scored/run_id={run_id()}", ("source",), replace=True)
     return named.select(
         "notice_id", "record_pos", "object_key",
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows_written"),
@@ -96,14 +96,14 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     name, model = champion(spark, data_dir)
     started = datetime.now()
     answers = answer_requests(read_input(spark, data_dir, "predict_requests"), model, name)
-    result = write_and_reload(spark, answers, out(spark, "requests", "answers"))
+    result = write_and_reload(spark, answers, out(spark, "requests", "answers"), replace=True)
     elapsed = (datetime.now() - started).total_seconds()
     log = result.select(
         "request_id", F.col("received_at").alias("ts"), "model_name",
         F.coalesce(F.size("predictions"), F.lit(0)).cast("long").alias("n_rows"),
         F.lit(elapsed).alias("batch_seconds"), "status",
     )
-    log.write.mode("append").parquet(out(spark, "requests", "scoring_log"))
+    log.write.mode("append").parquet(shared(spark, "requests", "scoring_log"))
     return result.select("request_id", "status", "n_instances", "model_name", "predictions")
 
 

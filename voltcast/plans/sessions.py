@@ -15,13 +15,16 @@ from voltcast.sources.tables import publish, write_and_reload, write_table
 def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed session table, written as Parquet and published under ``parquets/``."""
     typed = typed_sessions(spark, data_dir)
-    result = write_and_reload(spark, typed, out(spark, "sessions", "typed"))
+    result = write_and_reload(spark, typed, out(spark, "sessions", "typed"), replace=True)
     publish(result, store_uri(spark), "sessions")
     return result
 
 
 def ingest_csv_export(spark: SparkSession, csv_path: str, table_uri: str, store: str | None = None) -> DataFrame:
-    """A ``;``-separated CSV export to the typed Parquet table, also published when ``store`` is given."""
+    """A ``;``-separated CSV export to the typed Parquet table, also published when ``store`` is given.
+
+    ``table_uri`` must not hold data yet: existing data there is never removed.
+    """
     typed = type_sessions(read_session_csv(spark, csv_path))
     result = write_and_reload(spark, typed, table_uri)
     if store:
@@ -32,7 +35,7 @@ def ingest_csv_export(spark: SparkSession, csv_path: str, table_uri: str, store:
 def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired sessions with the hour bucket, written as Parquet."""
     clean, _ = cleaned(spark, data_dir)
-    return write_and_reload(spark, clean.select(*CLEAN_SESSION_COLUMNS), out(spark, "sessions", "clean"))
+    return write_and_reload(spark, clean.select(*CLEAN_SESSION_COLUMNS), out(spark, "sessions", "clean"), replace=True)
 
 
 def median_charging_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +100,5 @@ def partition_sessions_by_month(spark: SparkSession, data_dir: str) -> DataFrame
         F.year("start_plugin").alias("year"), F.month("start_plugin").alias("month"),
     )
     path = out(spark, "sessions", "by_month")
-    write_table(dated, path, partition_by=("year", "month"))
+    write_table(dated, path, partition_by=("year", "month"), replace=True)
     return spark.read.parquet(path).select(*CLEAN_SESSION_COLUMNS, "year", "month")

@@ -57,7 +57,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for job outputs (tables, models, reports, stream state)."""
+    """Root folder of everything the jobs write."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
@@ -66,5 +66,17 @@ def output_root(spark: SparkSession) -> str:
     return os.path.dirname(base.rstrip("/")) + "/voltcast"
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
+def run_tag(spark: SparkSession) -> str:
+    """Identifies this Spark application; sorts by start time."""
+    sc = spark.sparkContext
+    return f"{sc.startTime}-{sc.applicationId}"
+
+
+def shared_path(spark: SparkSession, *parts: str) -> str:
+    """Cross-run state (model store, reports, runs, registry, streams): only ever added to."""
     return "/".join([output_root(spark), *parts])
+
+
+def output_path(spark: SparkSession, *parts: str) -> str:
+    """Outputs of this application; each run has a folder of its own, which it may replace."""
+    return "/".join([output_root(spark), "runs", run_tag(spark), *parts])

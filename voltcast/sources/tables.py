@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltcast.session import run_tag
+
 
 def read_table(spark: SparkSession, uri: str) -> DataFrame:
     """A Parquet file, folder or object-store prefix."""
     return spark.read.parquet(uri)
 
 
-def write_table(df: DataFrame, uri: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Snappy Parquet, replacing any earlier copy."""
-    writer = df.write.mode("overwrite").option("compression", "snappy")
+def write_table(df: DataFrame, uri: str, partition_by: tuple[str, ...] = (), replace: bool = False) -> str:
+    """Snappy Parquet at ``uri``.
+
+    Existing data is never removed unless ``replace`` is set; jobs set it only
+    for folders of their own run.
+    """
+    writer = df.write.mode("overwrite" if replace else "errorifexists").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(uri)
@@ -21,16 +27,44 @@ def write_table(df: DataFrame, uri: str, partition_by: tuple[str, ...] = ()) ->
 
 
 def publish(df: DataFrame, store_uri: str, name: str) -> str:
-    """Write a stage's table to the object store under ``parquets/<name>``."""
-    return write_table(df, f"{store_uri.rstrip('/')}/parquets/{name}")
+    """Publish a stage's table under ``parquets/<name>/version=<run>``; the newest version is current.
+
+    Earlier versions stay; a run replaces only its own version.
+    """
+    version = run_tag(df.sparkSession)
+    return write_table(df, f"{store_uri.rstrip('/')}/parquets/{name}/version={version}", replace=True)
 
 
-def write_and_reload(spark: SparkSession, df: DataFrame, uri: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def latest_version(spark: SparkSession, uri: str) -> DataFrame:
+    """The newest ``version=`` folder of a published table."""
+    versions = spark.read.parquet(uri)
+    newest = versions.agg(F.max("version").alias("version"))
+    return versions.join(F.broadcast(newest), "version").drop("version")
+
+
+def write_and_reload(spark: SparkSession, df: DataFrame, uri: str, partition_by: tuple[str, ...] = (),
+                     replace: bool = False) -> DataFrame:
     """Write ``df`` and return the written table, cutting the lineage at the file."""
-    write_table(df, uri, partition_by)
+    write_table(df, uri, partition_by, replace)
     return spark.read.parquet(uri)
 
 
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _filesystem(spark, path)
+    return fs.exists(hpath)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _filesystem(spark, path)
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def list_dataset(spark: SparkSession, uri: str) -> DataFrame:
     """Path and byte size of each file under a prefix, recursively."""
     return (

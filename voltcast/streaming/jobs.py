@@ -15,10 +15,11 @@ from voltcast.ml.scoring import score
 from voltcast.ml.serving import answer_requests
 from voltcast.operators.demand import hourly_demand
 from voltcast.operators.monitoring import successful_predictions
-from voltcast.plans.common import out, read_input, table_path
+from voltcast.plans.common import read_input, shared, table_path
 from voltcast.plans.models import model_store
 from voltcast.sources.sessions import type_sessions
-from voltcast.streaming.sinks import batch_writer, latest_per_key, read_batches, run_available
+from voltcast.sources.tables import is_directory
+from voltcast.streaming.sinks import batch_path, batch_writer, latest_per_key, read_batches, run_available
 
 # Calls are logged up to six hours late; state is kept a little longer than that.
 LATE_CALLS = "7 hours"
@@ -27,14 +28,7 @@ FILES_PER_BATCH = 1
 
 def _stream_dir(spark: SparkSession, job: str, source: str) -> str:
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return out(spark, "streams", job, tag)
-
-
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+    return shared(spark, "streams", job, tag)
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -45,7 +39,7 @@ def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path = table_path(data_dir, table)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
@@ -121,14 +115,14 @@ def score_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = score(batch, model, name).withColumn(
             "source", F.concat_ws("@", "file_key", F.date_format("arrived_at", "yyyyMMdd'T'HHmmssSSSSSS"))
         )
-        target = f"{base}/predictions/batch_id={batch_id}"
+        target = batch_path(f"{base}/predictions", batch, batch_id)
         scored.write.mode("overwrite").partitionBy("source").parquet(target)
         written = spark.read.parquet(target)
         receipts = written.groupBy("source", "file_key", "arrived_at").agg(
             F.count("*").alias("predictions_written")
         ).select(F.concat(F.lit(target + "/source="), F.col("source")).alias("result_key"),
                  "file_key", "arrived_at", "predictions_written")
-        receipts.write.mode("overwrite").parquet(f"{base}/receipts/batch_id={batch_id}")
+        receipts.write.mode("overwrite").parquet(batch_path(f"{base}/receipts", batch, batch_id))
 
     run_available(read_stream(spark, data_dir, "feature_batches").writeStream.foreachBatch(score_batch),
                   f"{base}/checkpoint")
@@ -145,14 +139,14 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         started = time.time()
         name, model = _current_champion(spark, data_dir)
         answers = answer_requests(batch, model, name)
-        target = f"{base}/answers/batch_id={batch_id}"
+        target = batch_path(f"{base}/answers", batch, batch_id)
         answers.write.mode("overwrite").parquet(target)
         written = spark.read.parquet(target)
         written.select(
             "request_id", F.col("received_at").alias("ts"), "model_name",
             F.coalesce(F.size("predictions"), F.lit(0)).cast("long").alias("n_rows"),
             F.lit(time.time() - started).alias("batch_seconds"), "status",
-        ).write.mode("overwrite").parquet(f"{base}/scoring_log/batch_id={batch_id}")
+        ).write.mode("overwrite").parquet(batch_path(f"{base}/scoring_log", batch, batch_id))
 
     run_available(requests.writeStream.foreachBatch(answer_batch), f"{base}/checkpoint")
     return read_batches(spark, f"{base}/answers").select(
