@@ -28,7 +28,7 @@ FILES_PER_BATCH = 1
 
 def _stream_dir(spark: SparkSession, job: str, source: str) -> str:
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return shared(spark, "streams", job, tag)
+    return shared(spark, "streaming", job, tag)
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
