@@ -229,7 +229,7 @@ RUN_SCHEMA = T.StructType([
 
 
 def runs_uri(spark: SparkSession) -> str:
-    return shared(spark, "runs")
+    return shared(spark, "experiment_runs")
 
 
 def log_runs(spark: SparkSession, metrics: DataFrame, trained_at: datetime) -> DataFrame:

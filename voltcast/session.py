@@ -79,4 +79,4 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     """Outputs of this application; each run has a folder of its own, which it may replace."""
-    return "/".join([output_root(spark), "runs", run_tag(spark), *parts])
+    return "/".join([output_root(spark), "jobs", run_tag(spark), *parts])
