@@ -17,6 +17,7 @@ from voltcast.functions.numeric import duration_band, ieee_divide
 from voltcast.functions.text import null_if_token
 from voltcast.functions.timefn import add_hours, elapsed_hours, hour_floor
 from voltcast.operators.order_stats import exact_quantiles
+from voltcast.operators.scalars import with_statistic
 from voltcast.session import checkpoint_dir
 from voltcast.sources.sessions import normalize_names, type_sessions
 
@@ -209,7 +210,7 @@ def quality_counts(raw: DataFrame, rate: float | None) -> DataFrame:
         F.count_if(F.col("duration_hours") < 0).alias("negative_durations"),
     )
     distinct_rows = raw.dropDuplicates().agg(F.count("*").alias("distinct_rows"))
-    return counts.crossJoin(distinct_rows).select(
+    return with_statistic(counts, distinct_rows).select(
         "rows", "distinct_rows", "unparsed_start", "unparsed_kwh", "incomplete", "imputed", "reconciled",
         "start_hour_fixed", "stale_bands", "negative_durations",
     )

@@ -31,7 +31,10 @@ _BROADCAST_ROWS = 200_000
 def _join_bands(values: DataFrame, bands: DataFrame, keys: list[str], n_bands: int) -> DataFrame:
     bands = F.broadcast(bands) if n_bands <= _BROADCAST_ROWS else bands
     on = keys if keys else None
-    joined = values.join(bands, on=on, how="inner") if on else values.crossJoin(bands)
+    if on:
+        joined = values.join(bands, on=on, how="inner")
+    else:
+        joined = values.withColumn("_all", F.lit(1)).join(bands.withColumn("_all", F.lit(1)), "_all").drop("_all")
     return joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
 
 

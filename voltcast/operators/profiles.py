@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltcast.operators.order_stats import exact_quantiles
+from voltcast.operators.scalars import with_statistic
 from voltcast.schema import MONTH_LABELS, WEEKDAY_LABELS
 
 HOURS_OF_DAY = 24
@@ -86,7 +87,7 @@ def iqr_outliers(df: DataFrame, value: str, k: float = 1.5) -> DataFrame:
     """Rows whose ``value`` lies above ``q3 + k·(q3 − q1)`` (upper side only), with that bound."""
     quart = exact_quantiles(df, value, [0.25, 0.75], names=["q1", "q3"])
     bound = quart.select((F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("upper_bound"))
-    return df.crossJoin(F.broadcast(bound)).where(F.col(value) > F.col("upper_bound"))
+    return with_statistic(df, bound).where(F.col(value) > F.col("upper_bound"))
 
 
 def station_iqr_outliers(clean: DataFrame) -> DataFrame:
@@ -266,7 +267,7 @@ def log_skew(df: DataFrame, col: str) -> DataFrame:
     x = F.coalesce(F.col(col), F.lit(0.0))
     v = df.select(F.when(x > -1, F.log1p(x)).alias("v")).where(F.col("v").isNotNull())
     m = v.agg(F.count("v").alias("n"), F.avg("v").alias("mean"))
-    central = v.crossJoin(F.broadcast(m)).agg(
+    central = with_statistic(v, m).agg(
         F.max("n").alias("n"),
         F.sum(F.pow(F.col("v") - F.col("mean"), 2)).alias("s2"),
         F.sum(F.pow(F.col("v") - F.col("mean"), 3)).alias("s3"),
@@ -275,7 +276,7 @@ def log_skew(df: DataFrame, col: str) -> DataFrame:
     m2 = F.col("s2") / n
     m3 = F.col("s3") / n
     skew = F.sqrt(n * (n - 1)) / (n - 2) * m3 / F.pow(m2, 1.5)
-    return m.select("n").join(central.drop("n"), how="cross").select(
+    return with_statistic(m.select("n"), central.drop("n")).select(
         F.col("n").cast("long").alias("n"),
         F.when((F.col("n") >= 3) & (F.col("s2") > 0), skew).alias("skew"),
     )
