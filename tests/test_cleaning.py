@@ -17,6 +17,7 @@ def typed(spark, rows):
 
 
 def test_text_parsing(spark):
+    # Made-up export cells, including deliberately broken ones.
     rows = [
         session("05.03.2024 07:05", kwh="26,6", hours=" 1.5 ", user_id="NA"),
         session("2024-03-05 07:05:09", kwh="err", hours="NaN", user_id=" a "),

@@ -51,6 +51,7 @@ def test_requests_answered_in_order(spark):
     schema = ", ".join(f"{n} {'int' if n in INTEGER_FEATURES else 'double'}" for n in FEATURES) + ", total_kwh double"
     model = fit(spark.createDataFrame(rng_rows, schema), "lr")
     good = [instance(lag_1=float(i)) for i in range(5)]
+    # Made-up request bodies; the fourth is deliberately cut short.
     bodies = [{"instances": good}, {"instances": []}, {"instances": [instance(), instance(month=1.5)]},
               '{"instances": [', {"rows": good}, [1, 2]]
     reqs = requests(spark, bodies)
@@ -80,6 +81,7 @@ def notice(key, size=10, name="ObjectCreated:Put"):
 
 
 def test_notice_parsing(spark):
+    # Made-up notices; notice 2 is deliberately cut short.
     payloads = [
         (1, json.dumps({"Records": [notice("incoming/feat+a%C3%A9.parquet"), notice("b.parquet")]})),
         (1, json.dumps({"Records": [notice("incoming/feat+a%C3%A9.parquet"), notice("b.parquet")]})),
@@ -95,6 +97,7 @@ def test_notice_parsing(spark):
 
 
 def test_call_counts_and_histogram(spark):
+    # A made-up serving log.
     rows = [(1, T, "/predict", "m1", 200, 3, 0.004), (2, T, "/predict", "m1", 200, 2, 0.3),
             (3, T, "/predict", "m1", 500, 0, 0.1), (4, T, "/health", "m1", 200, 0, 0.001),
             (5, T, "/predict", None, 200, 1, None), (6, T, "/predict", "m2", 200, 4, float("nan"))]

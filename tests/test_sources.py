@@ -14,6 +14,7 @@ from voltcast.sources.tables import list_dataset, write_table
 
 
 def test_csv_export_round_trip(spark):
+    # Made-up export rows.
     rows = [session("05.03.2024 07:05", kwh="26,6", hours="1,5", remarks='a; quoted "x"'),
             session("06.03.2024 08:00", kwh="NA", hours="", remarks=None)]
     raw = export_rows(spark, rows)
