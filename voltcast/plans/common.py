@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltcast.operators.cleaning import assign_hour, clean_sessions, median_rate_value, repair_start_hour
 from voltcast.session import checkpoint_dir, output_path, shared_path
 from voltcast.sources.sessions import read_session_export, type_sessions
-from voltcast.sources.tables import read_table
+from voltcast.sources.tables import listing_signature, read_table
 
 STORE_URI_CONF = "voltcast.store.uri"
 
@@ -28,12 +28,29 @@ def typed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_sessions(raw_sessions(spark, data_dir))
 
 
+# Median charging rates computed in this application, by input listing.
+_RATES: dict[tuple, float | None] = {}
+
+
+def median_rate(spark: SparkSession, data_dir: str) -> float | None:
+    """The exact median charging rate of a data folder's sessions.
+
+    It takes a few passes over the export, so it is computed once per
+    application and input: the key includes every file's size and
+    modification time, and a changed input is computed again.
+    """
+    checkpoint_dir(spark)
+    path = table_path(data_dir, "charge_sessions")
+    key = (spark.sparkContext.applicationId, listing_signature(spark, path))
+    if key not in _RATES:
+        _RATES[key] = median_rate_value(typed_sessions(spark, data_dir))
+    return _RATES[key]
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None]:
     """Cleaned sessions and the median rate used to repair them."""
-    checkpoint_dir(spark)
-    typed = typed_sessions(spark, data_dir)
-    rate = median_rate_value(typed)
-    return clean_sessions(typed, rate), rate
+    rate = median_rate(spark, data_dir)
+    return clean_sessions(typed_sessions(spark, data_dir), rate), rate
 
 
 def cleaned_starts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcast.operators import cleaning as C
-from voltcast.plans.common import cleaned, out, raw_sessions, store_uri, typed_sessions
+from voltcast.plans.common import cleaned, median_rate, out, raw_sessions, store_uri, typed_sessions
 from voltcast.schema import CLEAN_SESSION_COLUMNS
 from voltcast.sources.sessions import read_session_csv, type_sessions
 from voltcast.sources.tables import publish, write_and_reload, write_table
@@ -51,16 +51,12 @@ def approx_median_charging_rate(spark: SparkSession, data_dir: str) -> DataFrame
 
 def impute_missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions lacking plug-out and duration, with the values cleaning gives them."""
-    out(spark)
-    typed = typed_sessions(spark, data_dir)
-    return C.imputed_sessions(typed, C.median_rate_value(typed))
+    return C.imputed_sessions(typed_sessions(spark, data_dir), median_rate(spark, data_dir))
 
 
 def reconcile_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions whose stated duration is off the clock by more than 0.1 h."""
-    out(spark)
-    typed = typed_sessions(spark, data_dir)
-    return C.reconciled_sessions(typed, C.median_rate_value(typed))
+    return C.reconciled_sessions(typed_sessions(spark, data_dir), median_rate(spark, data_dir))
 
 
 def start_hour_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +83,7 @@ def long_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw defects and repairs, counted in one row."""
-    out(spark)
-    rate = C.median_rate_value(typed_sessions(spark, data_dir))
-    return C.quality_counts(raw_sessions(spark, data_dir), rate)
+    return C.quality_counts(raw_sessions(spark, data_dir), median_rate(spark, data_dir))
 
 
 def partition_sessions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

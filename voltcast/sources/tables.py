@@ -60,6 +60,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def listing_signature(spark: SparkSession, path: str) -> tuple:
+    """Paths, sizes and modification times of the files under ``path``; changes when the data does."""
+    fs, hpath = _filesystem(spark, path)
+    files = fs.listFiles(hpath, True)
+    entries = []
+    while files.hasNext():
+        status = files.next()
+        entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(entries))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _filesystem(spark, path)
     return fs.getFileStatus(hpath).isDirectory()
