@@ -137,4 +137,4 @@ def boosting_curve(model: PipelineModel, test: DataFrame, target: str = TARGET)
     """Mean squared test error after each boosting round of a fitted GBT pipeline."""
     gbt = model.stages[-1]
     vectors = model.stages[0].transform(test.select(*model.stages[0].getInputCols(), target).dropna())
-    return list(gbt.evaluateEachIteration(vectors.withColumnRenamed(target, gbt.getLabelCol()), "squared"))
+    return list(gbt.evaluateEachIteration(vectors, "squared"))
