@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
@@ -20,6 +21,14 @@ from voltcast.sources.sessions import type_sessions
 from voltcast.streaming import jobs
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(spark):
+    """Small test tables: one file per micro-batch, so several batches run."""
+    spark.conf.set(jobs.FILES_PER_BATCH_CONF, "1")
+    yield
+    spark.conf.unset(jobs.FILES_PER_BATCH_CONF)
+
+
 def write_part(df, folder, name):
     df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
 

@@ -23,7 +23,9 @@ from voltcast.streaming.sinks import batch_path, batch_writer, latest_per_key, r
 
 # Calls are logged up to six hours late; state is kept a little longer than that.
 LATE_CALLS = "7 hours"
-FILES_PER_BATCH = 1
+# Files read per micro-batch; a session can set its own with this setting.
+FILES_PER_BATCH_CONF = "voltcast.stream.maxFilesPerTrigger"
+FILES_PER_BATCH = 64
 
 
 def _stream_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -38,7 +40,8 @@ def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """
     path = table_path(data_dir, table)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    per_batch = spark.conf.get(FILES_PER_BATCH_CONF, str(FILES_PER_BATCH))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
     if is_directory(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
