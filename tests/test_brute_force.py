@@ -35,3 +35,48 @@ def test_histograms_job_matches_numpy(spark, duck, small_dir):
         counts, edges = np.histogram(values[measure], bins=n_bins)
         assert [r["count"] for r in rows] == list(counts), measure
         assert np.allclose([r.bin_lo for r in rows], edges[:-1]) and np.isclose(rows[-1].bin_hi, edges[-1])
+
+
+def test_sample_is_a_repeatable_subset_of_the_sessions(spark, small_dir):
+    from voltcast.plans.common import typed_sessions
+
+    sample = profiles.sample_sessions(spark, small_dir).collect()
+    again = profiles.sample_sessions(spark, small_dir).collect()
+    typed = typed_sessions(spark, small_dir).collect()
+    assert len(sample) == min(1000, len(typed))
+    assert sorted(map(repr, sample)) == sorted(map(repr, again))
+    pool = {}
+    for row in typed:
+        pool[repr(row)] = pool.get(repr(row), 0) + 1
+    for row in sample:
+        pool[repr(row)] -= 1
+    assert min(pool.values()) >= 0
+
+
+def test_tree_and_scaled_least_squares_laws_on_the_feature_table(spark, duck, small_dir):
+    train_y = [r[0] for r in duck.execute(
+        f"SELECT total_kwh FROM ({BUILD_DEMAND_FEATURES_SQL}) ORDER BY hour").fetchall()][:-720]
+    tree = [r.prediction for r in models.train_decision_tree(spark, small_dir).collect()]
+    assert len(set(tree)) <= 32 and min(tree) >= min(train_y) - 1e-9 and max(tree) <= max(train_y) + 1e-9
+    plain = {r.hour: r.prediction for r in models.train_linear(spark, small_dir).collect()}
+    scaled = {r.hour: r.prediction for r in models.train_scaled_linear(spark, small_dir).collect()}
+    assert plain.keys() == scaled.keys()
+    assert np.allclose([plain[h] for h in plain], [scaled[h] for h in plain], rtol=1e-6, atol=1e-6)
+
+
+def test_same_hour_baseline_least_squares_errors(spark, duck, small_dir):
+    from voltcast.plans.sql_definitions import HOURLY_DEMAND_SQL
+
+    rows = duck.execute(
+        "SELECT total_kwh, n_sessions, avg_kwh, hour(hour), isodow(hour) - 1, month(hour) "
+        f"FROM ({HOURLY_DEMAND_SQL}) WHERE avg_kwh IS NOT NULL ORDER BY hour").fetchall()
+    y = np.array([r[0] for r in rows])
+    x = np.array([[float(v) for v in r[1:]] for r in rows])
+    design = np.column_stack([np.ones(len(x)), x])
+    coef = np.linalg.lstsq(design[:-720], y[:-720], rcond=None)[0]
+    err = y[-720:] - design[-720:] @ coef
+    got = {r.family: r for r in models.same_hour_baseline(spark, small_dir).collect()}
+    assert got["lr"].n_train == len(y) - 720 and got["lr"].n_test == 720
+    assert np.isclose(got["lr"].mae, np.abs(err).mean(), rtol=1e-6)
+    assert np.isclose(got["lr"].rmse, np.sqrt((err ** 2).mean()), rtol=1e-6)
+    assert set(got) == {"lr", "dt", "xgb"}
