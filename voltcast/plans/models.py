@@ -40,9 +40,13 @@ def run_stamp() -> str:
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The global feature table, written once per run so later stages read a file."""
+    """The global feature table, written once per call so later stages read a file.
+
+    Each call has a folder of its own, so a DataFrame returned by one job stays
+    readable while later jobs build their own copy.
+    """
     feats = demand_features(hourly_demand(typed_sessions(spark, data_dir)))
-    return write_and_reload(spark, feats, out(spark, "features", "global"), replace=True)
+    return write_and_reload(spark, feats, out(spark, "features", "global", f"call={uuid.uuid4().hex}"))
 
 
 def tail_split(spark: SparkSession, data_dir: str, n: int = HOLDOUT_ROWS) -> DataFrame:
@@ -214,7 +218,7 @@ def same_hour_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         "hour", TARGET, F.col("n_sessions").cast("double").alias("n_sessions"), "avg_kwh",
         F.hour("hour").alias("hour_of_day"), F.weekday("hour").alias("day_of_week"), F.month("hour").alias("month"),
     )
-    split_df = holdout_tail(write_and_reload(spark, cal, out(spark, "features", "same_hour"), replace=True), HOLDOUT_ROWS)
+    split_df = holdout_tail(write_and_reload(spark, cal, out(spark, "features", "same_hour", f"call={uuid.uuid4().hex}")), HOLDOUT_ROWS)
     names = {"lr_scaled": "lr", "dt": "dt", "xgb": "xgb"}
     metrics, _ = _family_metrics(spark, split_df, list(names), names, SAME_HOUR_FEATURES)
     return metrics.select("family", "n_train", F.col("n").alias("n_test"), "mae", "rmse")
