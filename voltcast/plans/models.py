@@ -46,7 +46,7 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     readable while later jobs build their own copy.
     """
     feats = demand_features(hourly_demand(typed_sessions(spark, data_dir)))
-    return write_and_reload(spark, feats, out(spark, "features", "global", f"call={uuid.uuid4().hex}"))
+    return write_and_reload(spark, feats, out(spark, "features", "model_input", f"call={uuid.uuid4().hex}"))
 
 
 def tail_split(spark: SparkSession, data_dir: str, n: int = HOLDOUT_ROWS) -> DataFrame:
