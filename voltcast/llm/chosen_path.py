@@ -146,9 +146,12 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFr
 
     ``sets`` has columns set_id and tokens. A set that agrees with a hub to at
     least ``near`` leaves its bucket: whatever it is similar to there agrees with
-    the hub to at least ``near - (1 - similarity)`` and is linked through it.
+    the hub to at least ``near - (1 - similarity)`` and is linked through it. The
+    sets that stay share fewer tokens than 1 in ``BRANCHES``, so branching does
+    not multiply them.
     """
-    least, near = similarity - 0.35, similarity - 0.1
+    least, near = similarity - 0.35, 1 / BRANCHES
+    least_to_hub = near - (1 - similarity) - 0.05
     token_at = lambda position: F.substring(F.col("tokens"), position * 4 + 1, F.lit(4))
     follow: Column = F.xxhash64("path", "position", token_at(F.col("position")))
     rows = sets.select("set_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(runs_needed(similarity, recall) - 1))).alias("position"))
@@ -166,7 +169,7 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFr
         hubs = large.where("set_id = hub").select("path", F.col("tokens").alias("hub_tokens")).distinct()
         compared = stored(_agreement(
             large.join(hubs, "path").select("set_id", "path", "tokens", "hub", "hub_tokens")), "hub-agreement")
-        links.append(compared.where((F.col("alike") >= least) & (F.col("set_id") != F.col("hub"))).select(
+        links.append(compared.where((F.col("alike") >= least_to_hub) & (F.col("set_id") != F.col("hub"))).select(
             F.col("set_id").alias("a"), F.col("hub").alias("b")))
         position = lambda i: F.pmod(F.xxhash64("path", F.lit(i)), F.lit(POSITIONS)).cast("int")
         rows = compared.where(F.col("alike") < near).select(
