@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 # Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 500_000
 # A task forgets the units it has seen when there are more than this.
-MAX_KNOWN_UNITS = 500_000
+MAX_KNOWN_UNITS = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
