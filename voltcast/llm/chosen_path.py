@@ -135,10 +135,10 @@ def _agreement(rows: DataFrame) -> DataFrame:
 def runs_needed(similarity: float, recall: float) -> int:
     """Runs after which a pair at ``similarity`` has shared a path with probability ``recall``.
 
-    One run finds the pair if it shares the run's first token; deeper splits
-    branch often enough to keep what they separate below a quarter.
+    One run finds the pair if it shares the run's first two tokens; deeper
+    splits branch, which keeps what they separate small.
     """
-    return math.ceil(math.log(1 - recall) / math.log(1 - 0.95 * similarity))
+    return math.ceil(math.log(1 - recall) / math.log(1 - 0.95 * similarity**2))
 
 
 def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
@@ -154,8 +154,10 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFr
     least_to_hub = near - (1 - similarity) - 0.05
     token_at = lambda position: F.substring(F.col("tokens"), position * 4 + 1, F.lit(4))
     follow: Column = F.xxhash64("path", "position", token_at(F.col("position")))
-    rows = sets.select("set_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(runs_needed(similarity, recall) - 1))).alias("position"))
-    rows = rows.select("set_id", "tokens", F.xxhash64("position", token_at(F.col("position"))).alias("path"))
+    # A run starts from two tokens: documents that only quote the same passage often share one.
+    runs = min(runs_needed(similarity, recall), POSITIONS // 2)
+    rows = sets.select("set_id", "tokens", F.explode(F.array(*[
+        F.xxhash64(F.lit(run), token_at(F.lit(2 * run)), token_at(F.lit(2 * run + 1))) for run in range(runs)])).alias("path"))
     links = []
     while True:
         sizes = rows.groupBy("path").agg(F.count("*").alias("n"), F.min("set_id").alias("hub")).where("n > 1")
