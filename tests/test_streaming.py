@@ -121,3 +121,19 @@ def test_feature_files_scored_per_delivery(spark):
     assert {r.model_name for r in got} == {"lr_model_20250101_0000"}
     again = jobs.score_feature_files(spark, data).collect()
     assert len(again) == 8
+
+
+def test_monitors_do_not_depend_on_file_order(spark):
+    """Many small log files, newest hours first, read two at a time."""
+    base = tempfile.mkdtemp()
+    for i in range(12):
+        row = (i, dt.datetime(2025, 1, 5) - dt.timedelta(hours=5 * i), "/predict", "dt_model", 200, 2, 0.1)
+        spark.createDataFrame([row], "call_id long, ts timestamp_ntz, endpoint string, model_name string, "
+                                     "status_code int, n_rows long, latency_seconds double") \
+            .coalesce(1).write.mode("append").parquet(f"{base}/scoring_log.parquet")
+    spark.conf.set(jobs.FILES_PER_BATCH_CONF, "2")
+    try:
+        assert jobs.request_rate_per_minute(spark, base).agg(F.sum("calls")).first()[0] == 12
+        assert jobs.stream_hourly_model_calls(spark, base).agg(F.sum("calls"), F.sum("rows_scored")).first() == (12, 24)
+    finally:
+        spark.conf.unset(jobs.FILES_PER_BATCH_CONF)

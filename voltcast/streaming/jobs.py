@@ -18,11 +18,9 @@ from voltcast.operators.monitoring import successful_predictions
 from voltcast.plans.common import read_input, shared, table_path
 from voltcast.plans.models import model_store
 from voltcast.sources.sessions import type_sessions
-from voltcast.sources.tables import is_directory
+from voltcast.sources.tables import folder_name, is_directory
 from voltcast.streaming.sinks import batch_path, batch_writer, latest_per_key, read_batches, run_available
 
-# Calls are logged up to six hours late; state is kept a little longer than that.
-LATE_CALLS = "7 hours"
 # Files read per micro-batch; a session can set its own with this setting.
 FILES_PER_BATCH_CONF = "voltcast.stream.maxFilesPerTrigger"
 FILES_PER_BATCH = 64
@@ -63,12 +61,14 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prediction calls per one-minute event-time window, counted however late they are logged."""
+    """Prediction calls per one-minute event-time window, counted however late they are logged.
+
+    Files may arrive in any order, so windows stay open: the state is one count per minute.
+    """
     base = _stream_dir(spark, "request_rate", table_path(data_dir, "scoring_log"))
     calls = read_stream(spark, data_dir, "scoring_log").where(F.col("endpoint") == "/predict")
     counted = (
         calls.withColumn("event_time", ntz_to_instant(F.col("ts")))
-        .withWatermark("event_time", LATE_CALLS)
         .groupBy(F.window("event_time", "1 minute"))
         .agg(F.count("*").alias("calls"))
         .select(instant_to_ntz(F.col("window.start")).alias("window_start"), "calls")
@@ -87,7 +87,6 @@ def stream_hourly_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = successful_predictions(read_stream(spark, data_dir, "scoring_log"))
     counted = (
         calls.withColumn("event_time", ntz_to_instant(F.col("ts")))
-        .withWatermark("event_time", LATE_CALLS)
         .groupBy("model_name", F.window("event_time", "1 hour"))
         .agg(F.count("*").alias("calls"), F.sum("n_rows").cast("long").alias("rows_scored"))
         .select("model_name", instant_to_ntz(F.col("window.start")).alias("hour"), "calls", "rows_scored")
@@ -116,7 +115,7 @@ def score_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         name, model = _current_champion(spark, data_dir)
         scored = score(batch, model, name).withColumn(
-            "source", F.concat_ws("@", "file_key", F.date_format("arrived_at", "yyyyMMdd'T'HHmmssSSSSSS"))
+            "source", folder_name(F.concat_ws("@", "file_key", F.date_format("arrived_at", "yyyyMMdd'T'HHmmssSSSSSS")))
         )
         target = batch_path(f"{base}/predictions", batch, batch_id)
         scored.write.mode("overwrite").partitionBy("source").parquet(target)
