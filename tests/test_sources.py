@@ -19,7 +19,7 @@ def test_csv_export_round_trip(spark):
             session("06.03.2024 08:00", kwh="NA", hours="", remarks=None)]
     raw = export_rows(spark, rows)
     folder = tempfile.mkdtemp(prefix="voltcast-csv-") + "/export"
-    raw.coalesce(1).write.option("header", True).option("sep", ";").csv(folder)
+    raw.coalesce(1).write.option("header", True).option("sep", ";").option("escape", '"').csv(folder)
     back = type_sessions(read_session_csv(spark, folder)).orderBy("session_id").collect()
     direct = type_sessions(raw).orderBy("session_id").collect()
     assert back == direct
@@ -63,3 +63,24 @@ def test_csv_ingest_entry_point(spark):
     table = ingest_csv_export(spark, base + "/csv", base + "/typed", store=base + "/store")
     assert table.first().el_kwh == 3.5
     assert spark.read.parquet(base + "/store/parquets/sessions").count() == 1
+
+
+def test_csv_with_doubled_quotes_and_line_breaks(spark):
+    import csv
+
+    folder = tempfile.mkdtemp()
+    remarks = ['say "hi"; ok', "two\nlines", "plain"]  # made up for this test
+    with open(f"{folder}/export.csv", "w", newline="") as out:
+        csv.writer(out, delimiter=";").writerows([["session_ID", "Remarks"], *enumerate(remarks)])
+    read = read_session_csv(spark, folder, line_breaks=True)
+    assert [r["Remarks"] for r in read.orderBy("session_ID").collect()] == remarks
+
+
+def test_partition_values_keep_their_type(spark):
+    from voltcast.sources.tables import write_and_reload
+
+    df = spark.createDataFrame([(1, "007"), (2, "012")], "n long, station string")
+    base = tempfile.mkdtemp()
+    back = write_and_reload(spark, df, f"{base}/t", partition_by=("station",))
+    assert {r.station for r in back.collect()} == {"007", "012"}
+    assert write_and_reload(spark, df.limit(0), f"{base}/none", partition_by=("station",)).count() == 0

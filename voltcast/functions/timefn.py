@@ -82,15 +82,18 @@ def elapsed_hours(start: Column, end: Column) -> Column:
     return (wallclock_micros(end) - wallclock_micros(start)) / F.lit(3.6e9)
 
 
-# Largest offset added to a timestamp, in hours (about a thousand years).
-_MAX_OFFSET_HOURS = 8.0e6
+# Wall-clock microseconds of the first and last moment of the years 1 to 9999, which timestamps can hold.
+_FIRST_MICROS, _LAST_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
 
 
 def add_hours(ts: Column, hours: Column) -> Column:
-    """``ts`` plus fractional ``hours`` on the wall clock, truncated to whole microseconds."""
-    micros = (hours * F.lit(3.6e9)).cast("long")
-    ok = hours.isNotNull() & (F.abs(hours) <= F.lit(_MAX_OFFSET_HOURS))
-    return F.when(ok, from_wallclock_micros(wallclock_micros(ts) + micros))
+    """``ts`` plus fractional ``hours`` on the wall clock, truncated to whole microseconds.
+
+    Null where the sum lies outside the years 1 to 9999.
+    """
+    offset = hours * F.lit(3.6e9)
+    ok = (wallclock_micros(ts) + offset).between(F.lit(float(_FIRST_MICROS)), F.lit(float(_LAST_MICROS) - 1e3))
+    return F.when(ok, from_wallclock_micros(wallclock_micros(ts) + offset.cast("long")))
 
 
 def calendar_columns(hour: Column) -> dict[str, Column]:

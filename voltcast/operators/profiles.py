@@ -266,20 +266,11 @@ def log_skew(df: DataFrame, col: str) -> DataFrame:
     """Bias-corrected skewness of ``ln(1 + coalesce(col, 0))`` (values ≤ −1 left out)."""
     x = F.coalesce(F.col(col), F.lit(0.0))
     v = df.select(F.when(x > -1, F.log1p(x)).alias("v")).where(F.col("v").isNotNull())
-    m = v.agg(F.count("v").alias("n"), F.avg("v").alias("mean"))
-    central = with_statistic(v, m).agg(
-        F.max("n").alias("n"),
-        F.sum(F.pow(F.col("v") - F.col("mean"), 2)).alias("s2"),
-        F.sum(F.pow(F.col("v") - F.col("mean"), 3)).alias("s3"),
-    )
     n = F.col("n").cast("double")
-    m2 = F.col("s2") / n
-    m3 = F.col("s3") / n
-    skew = F.sqrt(n * (n - 1)) / (n - 2) * m3 / F.pow(m2, 1.5)
-    return with_statistic(m.select("n"), central.drop("n")).select(
-        F.col("n").cast("long").alias("n"),
-        F.when((F.col("n") >= 3) & (F.col("s2") > 0), skew).alias("skew"),
-    )
+    bias = F.sqrt(n * (n - 1)) / (n - 2)
+    # The built-in skewness is null where all values are equal.
+    return v.agg(F.count("v").alias("n"), F.skewness("v").alias("biased")).select(
+        "n", F.when(F.col("n") >= 3, bias * F.col("biased")).alias("skew"))
 
 
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:

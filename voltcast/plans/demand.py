@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltcast.operators.demand import demand_gaps, hourly_demand as hourly
 from voltcast.operators.features import demand_features, slot_history as slot
@@ -56,3 +57,14 @@ def station_demand_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = demand_gaps(hourly(typed_sessions(spark, data_dir), keys=["garage_id"]), keys=["garage_id"])
     return gaps.select("garage_id", "first_hour", "last_hour", "observed_hours", "clock_hours",
                        "missing_hours", "longest_gap_hours")
+
+
+def fill_demand_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly series with a zero-demand row for every clock hour without sessions, so that lags count hours."""
+    series = hourly(typed_sessions(spark, data_dir)).where(F.col("hour").isNotNull())
+    span = series.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).where("first is not null")
+    clock = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 hour"))).alias("hour"))
+    return clock.join(series, "hour", "left").select(
+        "hour", F.coalesce("total_kwh", F.lit(0.0)).alias("total_kwh"),
+        F.coalesce("n_sessions", F.lit(0)).cast("long").alias("n_sessions"), "avg_kwh",
+        F.col("n_sessions").isNotNull().alias("observed"))

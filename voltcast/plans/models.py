@@ -285,8 +285,13 @@ def promote_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     return champion
 
 
-def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features, split, four fits, evaluation, reports, run log and promotion in one run."""
+def train_and_promote(spark: SparkSession, data_dir: str, families: tuple[str, ...] = tuple(FAMILIES),
+                      with_earlier_reports: bool = True) -> DataFrame:
+    """Features, split, a fit of each family, evaluation, reports, run log and promotion in one run.
+
+    The promoted model is the best of this run, and of the reports in the data
+    folder if ``with_earlier_reports`` is set.
+    """
     feats = features(spark, data_dir)
     publish(feats, store_uri(spark), "features")
     split_df = holdout_tail(feats, HOLDOUT_ROWS)
@@ -294,9 +299,9 @@ def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(split_df.where(F.col("split") == "test").select("hour", TARGET, *FEATURES), test_uri, replace=True)
     trained_at = datetime.now()
     stamp = trained_at.strftime("%Y%m%d_%H%M")
-    metrics, models = _family_metrics(spark, split_df, FAMILIES)
+    metrics, models = _family_metrics(spark, split_df, list(families))
     store = model_store(spark)
-    paths = {fam: R.save_model(models[fam], store, f"{fam}_model_{stamp}") for fam in FAMILIES}
+    paths = {fam: R.save_model(models[fam], store, f"{fam}_model_{stamp}") for fam in families}
     path_rows = spark.createDataFrame(list(paths.items()), "family string, model_path string")
     named = metrics.join(path_rows, "family").select(
         "family", F.concat(F.col("family"), F.lit(f"_model_{stamp}")).alias("model_name"), "model_path",
@@ -308,8 +313,10 @@ def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     written = R.read_metrics(spark, reports_uri).join(
         named.select("model_path"), "model_path", "left_semi"
     )
-    candidates = written.select("model_path", "test_data", "mae", "rmse", "r2", "metrics_path") \
-        .unionByName(reports(spark, data_dir).select("model_path", "test_data", "mae", "rmse", "r2", "metrics_path"))
+    columns = ["model_path", "test_data", "mae", "rmse", "r2", "metrics_path"]
+    candidates = written.select(columns)
+    if with_earlier_reports:
+        candidates = candidates.unionByName(reports(spark, data_dir).select(columns))
     R.write_registry(R.select_champion(candidates), registry_uri(spark))
     return named.select("family", "model_name", "n_train", "n_test", "mae", "rmse", "r2")
 

@@ -14,14 +14,14 @@ from voltcast.ml.serving import answer_requests
 from voltcast.operators import monitoring as M
 from voltcast.operators.validation import missing_features, request_instances, validate_instances
 from voltcast.plans.common import out, read_input, shared
-from voltcast.plans.models import model_store, promote_champion
+from voltcast.plans.models import model_store, registry_uri
 from voltcast.sources.notices import parse_notices, unreadable_notices
-from voltcast.sources.tables import write_and_reload, write_table
+from voltcast.sources.tables import folder_name, write_and_reload, write_table
 
 
 def champion(spark: SparkSession, data_dir: str) -> tuple[str, PipelineModel]:
-    """Name and model of the current champion (promoted from the evaluation reports)."""
-    name = promote_champion(spark, data_dir).first()["model_name"]
+    """Name and model of the current champion by the evaluation reports; the registry stays as it is."""
+    name = R.select_champion(read_input(spark, data_dir, "model_reports")).first()["model_name"]
     return name, R.load_model(model_store(spark), name)
 
 
@@ -55,7 +55,7 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score(read_input(spark, data_dir, "feature_batches"), model, name)
     run = run_id()
     path = out(spark, "predictions", "table", f"run_id={run}")
-    result = write_and_reload(spark, scored.withColumn("source", F.col("file_key")), path, ("source",), replace=True)
+    result = write_and_reload(spark, scored.withColumn("source", folder_name(F.col("file_key"))), path, ("source",), replace=True)
     write_table(scoring_receipts(path, result), out(spark, "predictions", "receipts", f"run_id={run}"), replace=True)
     return result.drop("source").select(*scored.columns)
 
@@ -63,11 +63,21 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_receipts(predictions_uri: str, scored: DataFrame) -> DataFrame:
     """Output key and rows written for each delivered file."""
     return scored.groupBy("file_key", "arrived_at").agg(F.count("*").alias("predictions_written")).select(
-        F.concat(F.lit(predictions_uri + "/source="), F.col("file_key")).alias("result_key"),
+        F.concat(F.lit(predictions_uri + "/source="), folder_name(F.col("file_key"))).alias("result_key"),
         "file_key", "arrived_at", "predictions_written",
     )
 
 
+def score_with_registry_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row with the prediction of the model that the registry names as production."""
+    record = R.read_registry(spark, registry_uri(spark)).first()
+    if record is None:
+        raise FileNotFoundError("the registry names no production model")
+    name = record["model_name"]
+    scored = score(read_input(spark, data_dir, "feature_batches"), R.load_model(model_store(spark), name), name)
+    return write_and_reload(spark, scored, out(spark, "predictions", "registry", f"run_id={run_id()}"), replace=True)
+
+
 def score_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the first delivery of every file a notice names; report what was written."""
     notices = read_input(spark, data_dir, "arrival_notices")
@@ -82,7 +92,7 @@ def score_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = named.where(F.col("file_key").isNotNull()).select("file_key", "arrived_at").distinct()
     rows = batches.join(wanted, ["file_key", "arrived_at"], "left_semi")
     name, model = champion(spark, data_dir)
-    write_table(score(rows, model, name).withColumn("source", F.col("file_key")),
+    write_table(score(rows, model, name).withColumn("source", folder_name(F.col("file_key"))),
                 f"{base}/scored/run_id={run_id()}", ("source",), replace=True)
     return named.select(
         "notice_id", "record_pos", "object_key",

@@ -82,14 +82,17 @@ def read_session_export(spark: SparkSession, path: str) -> DataFrame:
     return spread_narrow_scan(spark.read.parquet(path))
 
 
-def read_session_csv(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8") -> DataFrame:
+def read_session_csv(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8",
+                     line_breaks: bool = False) -> DataFrame:
     """Raw export as a ``;``-separated CSV with a header; every field is read as text.
 
     Comma decimals cannot be read by the CSV reader's number parsing, so
-    parsing is left to :func:`type_sessions`.
+    parsing is left to :func:`type_sessions`. Quotes inside quoted fields are
+    doubled. Set ``line_breaks`` for exports whose fields hold line breaks; Spark
+    then reads each file in one task.
     """
     return (
-        spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
+        spark.read.option("header", True).option("escape", '"').option("multiLine", line_breaks).option("sep", sep).option("encoding", encoding)
         .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcast.session import run_tag
@@ -46,7 +46,12 @@ def write_and_reload(spark: SparkSession, df: DataFrame, uri: str, partition_by:
                      replace: bool = False) -> DataFrame:
     """Write ``df`` and return the written table, cutting the lineage at the file."""
     write_table(df, uri, partition_by, replace)
-    return spark.read.parquet(uri)
+    return spark.read.schema(df.schema).parquet(uri)  # folder names would otherwise be read as numbers
+
+
+def folder_name(key: Column) -> Column:
+    """An object key as one folder name that is written as it reads, without escapes."""
+    return F.regexp_replace(key, r"[^A-Za-z0-9._@-]", "_")
 
 
 def _filesystem(spark: SparkSession, path: str):
