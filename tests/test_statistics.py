@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from voltcast.operators.order_stats import exact_quantiles
-from voltcast.operators.profiles import histograms, sample_rows
+from voltcast.operators.profiles import box_statistics, histograms, sample_rows
 
 
 def test_narrowed_quantiles_equal_numpy(spark):
@@ -22,6 +22,23 @@ def test_narrowed_quantiles_equal_numpy(spark):
         assert np.allclose([row[f"q{i}"] for i in range(len(probs))], ref, rtol=1e-12, atol=1e-12)
 
 
+def test_copies_of_one_value_are_counted_not_sorted(spark):
+    values = [2.5] * 900 + [float(i) for i in range(30)] + [1e300, -1e300]
+    df = spark.createDataFrame([(None if i % 2 else "a", v) for i, v in enumerate(values)], "g string, v double")
+    # With a limit of one row, every cell is cut until its values are equal.
+    got = {r.g: r for r in exact_quantiles(df, "v", [0.01, 0.5, 0.97, 1.0], keys=["g"], band_limit=1).collect()}
+    assert len(got) == 2
+    for name, odd in (("a", 0), (None, 1)):
+        assert np.allclose([got[name][f"q{i}"] for i in range(4)], np.percentile(values[odd::2], [1, 50, 97, 100]))
+
+
+def test_box_statistics_by_hand(spark):
+    df = spark.createDataFrame([("x", float(v)) for v in (1, 2, 3, 4, 5, 100, -50)] + [("x", None)], "g string, value double")
+    row = box_statistics(df, ["g"]).first()
+    assert (row.n, row.q1, row.median, row.q3) == (7, 1.5, 3.0, 4.5)
+    assert (row.whisker_low, row.whisker_high, row.outliers) == (1.0, 5.0, 2)
+
+
 def test_quantiles_with_infinities(spark):
     df = spark.createDataFrame([(float(x),) for x in (1.0, float("inf"), 2.0, float("-inf"))], "v double")
     row = exact_quantiles(df, "v", [0.5, 1.0], names=["m", "top"]).first()

@@ -1,11 +1,11 @@
 """Exact order statistics (medians, quartiles) that never gather a whole group.
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation
-buffer, which does not survive a hot group holding a third of 100 TB. Here
-the exact answer is found by narrowing: an approximate quantile sketch
-(map-side combined) brackets each target rank, rows outside the bracket are
-only counted, and the loop repeats until every bracket is small. The last
-step ranks the few remaining values per bracket with a window.
+buffer, which does not survive a hot group holding a third of 100 TB. Here the
+range of a group's values is cut into cells, rows are only counted per cell
+(map-side combined), and the cells that hold a wanted rank are cut again. A cell
+is settled when all its values are equal, however many copies there are, or when
+it is small enough to sort.
 
 Interpolation follows the usual linear rule: position ``p·(n−1)`` from 0,
 and a value between the two neighbouring order statistics.
@@ -13,29 +13,41 @@ and a value between the two neighbouring order statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltcast.session import checkpoint_dir
 
-# Brackets at or below this many values are ranked directly.
-DEFAULT_BAND_LIMIT = 500_000
-# Quantile grid used to bracket target ranks, and the sketch's accuracy.
-_GRID = 1000
-_ACCURACY = 50_000
-_MAX_ROUNDS = 8
-# Bracket tables up to this many rows are broadcast to the value scan.
+# Cells with at most this many rows are sorted in one task.
+DEFAULT_BAND_LIMIT = 20_000
+_CELLS = 1024
+# Cell tables up to this many rows are broadcast to the value scan.
 _BROADCAST_ROWS = 200_000
 
 
-def _join_bands(values: DataFrame, bands: DataFrame, keys: list[str], n_bands: int) -> DataFrame:
-    bands = F.broadcast(bands) if n_bands <= _BROADCAST_ROWS else bands
-    on = keys if keys else None
-    if on:
-        joined = values.join(bands, on=on, how="inner")
-    else:
-        joined = values.withColumn("_all", F.lit(1)).join(bands.withColumn("_all", F.lit(1)), "_all").drop("_all")
-    return joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+def _members(values: DataFrame, cells: DataFrame) -> DataFrame:
+    """The values inside ``cells``, each with its cell's columns."""
+    cells = F.broadcast(cells) if cells.count() <= _BROADCAST_ROWS else cells
+    return values.join(cells, "group").where(F.col("v").between(F.col("lo"), F.col("hi")))
+
+
+def _cell() -> Column:
+    """The part of ``lo`` to ``hi`` that ``v`` lies in; ``lo`` has a part of its own, so every cut narrows the range."""
+    # Halves keep the width of the widest ranges finite.
+    share = (F.col("v") / 2 - F.col("lo") / 2) / F.nullif(F.col("hi") / 2 - F.col("lo") / 2, F.lit(0.0))
+    inner = F.when(F.isnan(share), 0).otherwise(F.floor(F.coalesce(share, F.lit(0.0)) * (_CELLS - 2)))
+    return F.when(F.col("v") == F.col("lo"), 0).when(F.col("v") == F.col("hi"), _CELLS).otherwise(inner + 1)
+
+
+def _cut(values: DataFrame, cells: DataFrame) -> DataFrame:
+    """The smaller cells within ``cells`` that hold the wanted ranks."""
+    parts = _members(values, cells).groupBy("group", F.col("lo").alias("parent"), _cell().alias("cell")).agg(
+        F.min("v").alias("lo"), F.max("v").alias("hi"), F.count("*").alias("rows"),
+        F.first("before").alias("before"), F.first("ranks").alias("ranks"))
+    upto = F.sum("rows").over(Window.partitionBy("group", "parent").orderBy("cell"))
+    placed = parts.withColumn("before", F.col("before") + upto - F.col("rows"))
+    inside = F.filter("ranks", lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("rows")))
+    return placed.select("group", "lo", "hi", "rows", "before", inside.alias("ranks")).where(F.size("ranks") > 0)
 
 
 def exact_quantiles(
@@ -50,119 +62,47 @@ def exact_quantiles(
     """Exact linear-interpolation quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group with at least one non-null, non-NaN value:
-    ``keys…, n, <names…>``. The values are scanned a few times; nothing larger
-    than ``band_limit`` values per group is ever ranked in one task. With
-    ``materialize`` the narrow ``(keys, value)`` projection is checkpointed
-    once, so the input plan (parsing, joins) runs a single time.
+    ``keys…, n, <names…>``. The values are scanned a few times; no more than
+    ``band_limit`` of them are ever sorted in one task. With ``materialize`` the
+    narrow ``(keys, value)`` projection is checkpointed once, so the input plan
+    (parsing, joins) runs a single time.
     """
     keys = list(keys)
     names = names or [f"q{i}" for i in range(len(probs))]
     checkpoint_dir(df.sparkSession)
+    group = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(1).alias("all"))
     values = (
-        df.select(*keys, F.col(value).cast("double").alias("v"))
+        df.select(group.alias("group"), F.col(value).cast("double").alias("v"))
         .where(F.col("v").isNotNull() & ~F.isnan("v"))
     )
     if materialize:
         values = values.checkpoint(eager=True)
-    prob_rows = F.array(*[
-        F.struct(F.lit(i).alias("j"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)
-    ])
-    counts = values.groupBy(*keys).agg(F.count("*").alias("n"))
-    pos = (F.col("n") - 1) * F.col("p")
-    targets = (
-        counts.select(*keys, "n", F.explode(prob_rows).alias("t"))
-        .select(*keys, "n", "t.j", "t.p")
-        .withColumn("k_lo", F.floor(pos).cast("long"))
-        .withColumn("k_hi", F.ceil(pos).cast("long"))
-        .withColumn("frac", pos - F.floor(pos))
-    )
-    bands = (
-        targets.withColumn("lo", F.lit(float("-inf"))).withColumn("hi", F.lit(float("inf")))
-        .withColumn("offset", F.lit(0).cast("long")).withColumn("band_n", F.col("n"))
-    ).checkpoint(eager=True)
-    band_keys = keys + ["j"]
-    grid = [i / _GRID for i in range(_GRID + 1)]
-
-    for _ in range(_MAX_ROUNDS):
-        stats = bands.agg(F.max("band_n").alias("m"), F.count("*").alias("c")).first()
-        if stats["c"] == 0 or stats["m"] <= band_limit:
-            break
-        n_bands = stats["c"]
-        members = _join_bands(values, bands.select(*keys, "j", "lo", "hi"), keys, n_bands)
-        sketch = members.groupBy(*band_keys).agg(
-            F.percentile_approx("v", grid, _ACCURACY).alias("grid")
-        )
-        t_lo = (F.col("k_lo") - F.col("offset")) / F.col("band_n")
-        t_hi = (F.col("k_hi") - F.col("offset") + 1) / F.col("band_n")
-        i_lo = F.greatest(F.lit(0), F.floor(t_lo * _GRID) - 2).cast("int")
-        i_hi = F.least(F.lit(_GRID), F.ceil(t_hi * _GRID) + 2).cast("int")
-        proposal = bands.join(sketch, band_keys, "left").select(
-            *band_keys,
-            F.when(F.col("band_n") > band_limit, F.element_at("grid", i_lo + 1)).alias("new_lo"),
-            F.when(F.col("band_n") > band_limit, F.element_at("grid", i_hi + 1)).alias("new_hi"),
-        )
-        proposal = proposal.withColumn("new_lo", F.coalesce("new_lo", F.lit(float("-inf")))) \
-            .withColumn("new_hi", F.coalesce("new_hi", F.lit(float("inf"))))
-        recount = (
-            _join_bands(values, bands.select(*keys, "j", "lo", "hi"), keys, n_bands)
-            .join(F.broadcast(proposal) if n_bands <= _BROADCAST_ROWS else proposal, band_keys)
-            .groupBy(*band_keys)
-            .agg(
-                F.count_if(F.col("v") < F.col("new_lo")).alias("below"),
-                F.count_if((F.col("v") >= F.col("new_lo")) & (F.col("v") <= F.col("new_hi"))).alias("inside"),
-            )
-        )
-        nb = bands.join(proposal, band_keys, "left").join(recount, band_keys, "left")
-        valid = (
-            (F.col("offset") + F.col("below") <= F.col("k_lo"))
-            & (F.col("offset") + F.col("below") + F.col("inside") > F.col("k_hi"))
-            & (F.col("band_n") > band_limit)
-        )
-        bands = nb.select(
-            *keys, "n", "j", "p", "k_lo", "k_hi", "frac",
-            F.when(valid, F.col("new_lo")).otherwise(F.col("lo")).alias("lo"),
-            F.when(valid, F.col("new_hi")).otherwise(F.col("hi")).alias("hi"),
-            F.when(valid, F.col("offset") + F.col("below")).otherwise(F.col("offset")).alias("offset"),
-            # A bracket that failed to narrow is left as it is and ranked directly.
-            F.when(valid, F.col("inside")).when(F.col("band_n") > band_limit, F.lit(0))
-            .otherwise(F.col("band_n")).alias("band_n"),
-        ).checkpoint(eager=True)
-
-    # Rank each distinct bracket once: before any narrowing every probability of
-    # a group shares the whole-group bracket.
-    brackets = bands.groupBy(*keys, "lo", "hi", "offset").agg(
-        F.collect_list(F.struct("j", "n", "frac", "k_lo", "k_hi")).alias("targets"),
-        F.array_distinct(F.flatten(F.collect_list(F.array("k_lo", "k_hi")))).alias("ranks"),
-    ).checkpoint(eager=True)
-    n_brackets = brackets.count()
-    members = _join_bands(values, brackets.select(*keys, "lo", "hi", "offset"), keys, n_brackets)
-    w = Window.partitionBy(*keys, "lo", "hi").orderBy("v")
-    ranked = members.withColumn("rank", F.col("offset") + F.row_number().over(w) - 1)
-    wanted = brackets.select(*keys, "lo", "hi", "ranks")
-    wanted = F.broadcast(wanted) if n_brackets <= _BROADCAST_ROWS else wanted
-    hits = ranked.join(wanted, [*keys, "lo", "hi"]).where(F.array_contains("ranks", F.col("rank")))
-    per_target = hits.join(
-        brackets.select(*keys, "lo", "hi", F.explode("targets").alias("t")), [*keys, "lo", "hi"]
-    ).select(*keys, "v", "rank", "t.*")
-    picked = (
-        per_target.where((F.col("rank") == F.col("k_lo")) | (F.col("rank") == F.col("k_hi")))
-        .groupBy(*band_keys, "n", "frac")
-        .agg(
-            F.max(F.when(F.col("rank") == F.col("k_lo"), F.col("v"))).alias("v_lo"),
-            F.max(F.when(F.col("rank") == F.col("k_hi"), F.col("v"))).alias("v_hi"),
-        )
-    )
-    q = (
-        F.when((F.col("frac") == 0) | (F.col("v_lo") == F.col("v_hi")), F.col("v_lo"))
-        .otherwise(F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac"))
-    )
-    picked = picked.withColumn("q", q)
-    return picked.groupBy(*keys).agg(
-        F.max("n").alias("n"),
-        *[F.max(F.when(F.col("j") == i, F.col("q"))).alias(name) for i, name in enumerate(names)],
-    )
-
-
-def exact_median(df: DataFrame, value: str, keys=(), name: str = "median") -> DataFrame:
-    return exact_quantiles(df, value, [0.5], keys, [name])
-
+    totals = values.groupBy("group").agg(
+        F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).checkpoint(eager=True)
+    position = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    ends = [(F.floor(at).cast("long"), F.ceil(at).cast("long")) for at in position]
+    cells = totals.select("group", "lo", "hi", F.col("n").alias("rows"), F.lit(0).cast("long").alias("before"),
+                          F.array_distinct(F.array(*[end for pair in ends for end in pair])).alias("ranks"))
+    wide = (F.col("rows") > band_limit) & (F.col("lo") < F.col("hi"))
+    settled = cells.where(~wide)
+    open_ = cells.where(wide)
+    while not open_.isEmpty():
+        parts = _cut(values, open_).checkpoint(eager=True)
+        settled, open_ = settled.unionByName(parts.where(~wide)), parts.where(wide)
+
+    equal = settled.where("lo = hi").select(
+        "group", F.transform("ranks", lambda r: F.struct(r.alias("rank"), F.col("lo").alias("v"))).alias("found"))
+    ordered = _members(values, settled.where("lo < hi")).groupBy("group", "lo").agg(
+        F.sort_array(F.collect_list("v")).alias("vs"), F.first("before").alias("before"), F.first("ranks").alias("ranks"))
+    ranked = ordered.select("group", F.transform("ranks", lambda r: F.struct(
+        r.alias("rank"), F.get("vs", (r - F.col("before")).cast("int")).alias("v"))).alias("found"))
+    found = equal.unionByName(ranked).groupBy("group").agg(
+        F.map_from_entries(F.flatten(F.collect_list("found"))).alias("at"))
+
+    def quantile(at: Column, low: Column, high: Column) -> Column:
+        low, high = F.col("at")[low], F.col("at")[high]
+        return F.when(low == high, low).otherwise(low + (high - low) * (at - F.floor(at)))
+
+    return totals.join(found, "group").select(
+        *[F.col("group")[k].alias(k) for k in keys], "n",
+        *[quantile(at, *pair).alias(name) for at, pair, name in zip(position, ends, names)])

@@ -208,15 +208,13 @@ def box_statistics(long: DataFrame, keys: list[str]) -> DataFrame:
     fence_lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
     fence_hi = F.col("q3") + F.lit(1.5) * F.col("iqr")
     joined = values.join(F.broadcast(quart) if quart.count() <= 100_000 else quart, keys)
+    inside = F.col("value").between(fence_lo, fence_hi)
     whiskers = joined.groupBy(*keys).agg(
-        F.min(F.when(F.col("value") >= fence_lo, F.col("value"))).alias("whisker_low"),
-        F.max(F.when(F.col("value") <= fence_hi, F.col("value"))).alias("whisker_high"),
+        F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
+        F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
+        F.count_if(~inside).alias("outliers"),
     )
-    counted = joined.join(F.broadcast(whiskers) if quart.count() <= 100_000 else whiskers, keys).groupBy(*keys).agg(
-        F.count_if((F.col("value") < F.col("whisker_low")) | (F.col("value") > F.col("whisker_high")))
-        .alias("outliers")
-    )
-    return quart.join(whiskers, keys).join(counted, keys).select(
+    return quart.join(whiskers, keys).select(
         *keys, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
     )
 

@@ -22,7 +22,7 @@ from voltcast.sources.tables import publish, write_and_reload, write_table
 
 HOLDOUT_ROWS = 720
 EXPERIMENT = "ev"
-# The notebook's leaky baseline: same-hour covariates plus calendar fields.
+# The leaky baseline: same-hour covariates plus calendar fields.
 SAME_HOUR_FEATURES = ["n_sessions", "avg_kwh", "hour_of_day", "day_of_week", "month"]
 
 
