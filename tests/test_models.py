@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from voltcast.ml import registry as R
 from voltcast.ml.evaluation import regression_metrics
 from voltcast.ml.training import boosting_curve, fit, fit_cached, predict
+from voltcast.plans import models
 
 FEATS = ["a", "b", "c"]
 
@@ -119,3 +120,11 @@ def test_registry_round_trip(spark):
     R.write_registry(R.select_champion(reports(spark, rows)), uri)
     back = R.read_registry(spark, uri).first()
     assert back.model_name == "dt_model_20240102_0900" and back.mae == 5.0 and back.metrics_path == "r/2"
+
+
+def test_family_predictions_side_by_side(spark, small_dir):
+    rows = models.family_predictions(spark, small_dir, ("lr", "dt"))
+    single = {r.hour: r.prediction for r in models.train_linear(spark, small_dir).collect()}
+    assert rows.columns == ["hour", "total_kwh", "lr", "dt"]
+    got = rows.collect()
+    assert len(got) == len(single) and all(abs(r.lr - single[r.hour]) < 1e-6 for r in got)

@@ -155,6 +155,15 @@ def train_boosted_2000(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_one(spark, data_dir, "lgb", "lgb")
 
 
+def family_predictions(spark: SparkSession, data_dir: str, families: tuple[str, ...] = ("lr", "dt", "xgb")) -> DataFrame:
+    """Actual demand of the tail test rows beside the prediction of each family, in a column named by it."""
+    split_df = tail_split(spark, data_dir)
+    train, scored = split_df.where(F.col("split") == "train"), split_df.where(F.col("split") == "test")
+    for family in families:
+        scored = predict(fit_cached(train, family, _cache(spark)), scored, output=family)
+    return scored.select("hour", TARGET, *families)
+
+
 def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test mean squared error after each of the 2,000 boosting rounds."""
     split_df = tail_split(spark, data_dir)
