@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -158,13 +159,11 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFr
     runs = min(runs_needed(similarity, recall), POSITIONS // 2)
     rows = sets.select("set_id", "tokens", F.explode(F.array(*[
         F.xxhash64(F.lit(run), token_at(F.lit(2 * run)), token_at(F.lit(2 * run + 1))) for run in range(runs)])).alias("path"))
-    links = []
+    small, links = [], []
     while True:
         sizes = rows.groupBy("path").agg(F.count("*").alias("n"), F.min("set_id").alias("hub")).where("n > 1")
         shared = stored(rows.join(sizes, "path"), "paths")
-        small = shared.where(F.col("n") <= SMALL_BUCKET).groupBy("path").agg(
-            F.collect_list(F.struct("set_id", "tokens")).alias("members"))
-        links.append(_bucket_links(small.select("members"), least))
+        small.append(shared.where(F.col("n") <= SMALL_BUCKET).select("path", "set_id", "tokens"))
         large = shared.where(F.col("n") > SMALL_BUCKET)
         if large.isEmpty():
             break
@@ -177,10 +176,9 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFr
         rows = compared.where(F.col("alike") < near).select(
             "set_id", "tokens", "path", F.explode(F.array_distinct(F.array(*[position(i) for i in range(BRANCHES)]))).alias("position")
         ).select("set_id", "tokens", follow.alias("path"))
-    found = links[0]
-    for more in links[1:]:
-        found = found.union(more)
-    return found
+    # Small buckets of all depths are compared together, after one shuffle.
+    buckets = reduce(DataFrame.union, small).groupBy("path").agg(F.collect_list(F.struct("set_id", "tokens")).alias("members"))
+    return reduce(DataFrame.union, links, _bucket_links(buckets.select("members"), least))
 
 
 def exact_links(ids: np.ndarray, sets: list[np.ndarray], first: np.ndarray, second: np.ndarray,

@@ -15,8 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the label of that label, so paths halve. Labels are written to shared
     storage every round; nothing but the count of changes reaches the driver.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct()
-    both = stored(both, "edges")
+    ways = F.array(F.struct(F.col("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(edges.where("a <> b").select(F.inline(ways)).distinct(), "edges")
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")), "labels")
     changed = labels.count()
     while changed:
