@@ -128,3 +128,16 @@ def test_family_predictions_side_by_side(spark, small_dir):
     assert rows.columns == ["hour", "total_kwh", "lr", "dt"]
     got = rows.collect()
     assert len(got) == len(single) and all(abs(r.lr - single[r.hour]) < 1e-6 for r in got)
+
+
+def test_training_flows_over_chosen_families(spark, small_dir):
+    families = ("lr", "dt")
+    errors = {r.family: r for r in models.train_all_families(spark, small_dir, families).collect()}
+    assert set(errors) == set(families)
+    logged = {r.family: r for r in models.log_training_runs(spark, small_dir, families).collect()}
+    assert all(np.isclose(logged[f].mae, errors[f].mae) for f in families)
+    both = models.compare_models_two_splits(spark, small_dir, ("lr_scaled", "dt")).collect()
+    assert {(r.split, r.family) for r in both} == {(s, f) for s in ("tail", "head") for f in families}
+    promoted = models.train_and_promote(spark, small_dir, families, with_earlier_reports=False).collect()
+    best = min(promoted, key=lambda r: r.mae)
+    assert R.read_registry(spark, models.registry_uri(spark)).first().model_name == best.model_name

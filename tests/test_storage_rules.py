@@ -27,15 +27,16 @@ def test_write_table_keeps_existing_data(spark):
     assert spark.read.parquet(path).count() == 5
 
 
-def test_named_models_are_never_replaced(spark):
+def test_fits_of_the_same_minute_keep_their_own_models(spark):
     store = tempfile.mkdtemp(prefix="voltcast-store-")
     df = spark.createDataFrame([(float(i), float(2 * i)) for i in range(20)], "a double, total_kwh double")
-    first = fit(df, "lr", ["a"])
-    R.save_model(first, store, "lr_model_20250101_0000")
-    other = fit(df.withColumn("total_kwh", df.a * -1.0), "lr", ["a"])
-    R.save_model(other, store, "lr_model_20250101_0000")
-    kept = R.load_model(store, "lr_model_20250101_0000")
-    assert kept.stages[-1].coefficients[0] == pytest.approx(first.stages[-1].coefficients[0])
+    name = "lr_model_20250101_0000"
+    first = R.save_model(fit(df, "lr", ["a"]), store, name)
+    second = R.save_model(fit(df.withColumn("total_kwh", df.a * -1.0), "lr", ["a"]), store, name)
+    slope = lambda *path: R.load_model(store, name, *path).stages[-1].coefficients[0]
+    assert slope(first) == pytest.approx(2.0) and slope(second) == pytest.approx(-1.0)
+    assert slope() == pytest.approx(-1.0)  # by name, the newest
+    assert slope("D:\\models\\" + name) == pytest.approx(-1.0)
 
 
 def test_registry_and_publish_add_versions(spark):

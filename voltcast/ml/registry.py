@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import types as T
 from voltcast.functions.text import model_base_name, model_family
 from voltcast.functions.timefn import parse_version_stamp
 from voltcast.session import run_tag
-from voltcast.sources.tables import path_exists
+from voltcast.sources.tables import matching_paths
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("model_path", T.StringType()),
@@ -109,21 +112,24 @@ def read_metrics(spark: SparkSession, uri: str) -> DataFrame:
 
 
 def save_model(model: PipelineModel, store_uri: str, model_name: str) -> str:
-    """Store a model under its name; a stored model of that name is kept, never replaced.
+    """Store a model and return its path, which ends in its name.
 
-    Names carry the family and the minute of training, so an existing entry is
-    the same family fitted in the same minute.
+    Names carry the family and the minute of training, so two fits can have the
+    same one. Every fit has a folder of its own, and stored models stay as they are.
     """
-    path = f"{store_uri.rstrip('/')}/{model_name}"
-    if not path_exists(SparkSession.active(), path):
-        model.write().save(path)
+    path = f"{store_uri.rstrip('/')}/saved={time.time_ns():020d}-{uuid.uuid4().hex}/{model_name}"
+    model.write().save(path)
     return path
 
 
-def load_model(store_uri: str, model_name: str) -> PipelineModel:
-    """A stored model by name; the registry keeps store-relative names, not absolute paths."""
-    path = f"{store_uri.rstrip('/')}/{model_name}"
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:
-        raise FileNotFoundError(f"model {model_name!r} is not in the model store {store_uri}") from exc
+def load_model(store_uri: str, model_name: str, model_path: str | None = None) -> PipelineModel:
+    """The stored model at ``model_path`` if that is in the store, else the newest of the given name.
+
+    Reports may name paths of the machine that trained a model, which mean nothing here.
+    """
+    paths = matching_paths(SparkSession.active(), f"{store_uri.rstrip('/')}/saved=*/{model_name}")
+    if not paths:
+        raise FileNotFoundError(f"model {model_name!r} is not in the model store {store_uri}")
+    fit = (model_path or "").rstrip("/").split("/")[-2:]
+    own = [path for path in paths if path.split("/")[-2:] == fit]
+    return PipelineModel.load((own or paths)[-1])

@@ -195,21 +195,21 @@ def _family_metrics(spark, split_df, families, family_names=None, feature_cols=F
     return metrics.withColumn("n_train", F.lit(n_train).cast("long")), models
 
 
-def train_all_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """lr, dt, xgb and lgb on one tail split: test errors per family."""
-    metrics, _ = _family_metrics(spark, tail_split(spark, data_dir), FAMILIES)
+def train_all_families(spark: SparkSession, data_dir: str, families: tuple[str, ...] = tuple(FAMILIES)) -> DataFrame:
+    """Every family (lr, dt, xgb and lgb) on one tail split: test errors per family."""
+    metrics, _ = _family_metrics(spark, tail_split(spark, data_dir), list(families))
     return metrics.select("family", "n_train", F.col("n").alias("n_test"), "mae", "rmse", "r2")
 
 
-def compare_models_two_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four families on the tail and the head (backcast) holdouts side by side."""
+def compare_models_two_splits(spark: SparkSession, data_dir: str,
+                              families: tuple[str, ...] = ("lr_scaled", "dt", "xgb", "lgb")) -> DataFrame:
+    """The families on the tail and the head (backcast) holdouts side by side."""
     feats = features(spark, data_dir)
-    families = ["lr_scaled", "dt", "xgb", "lgb"]
-    names = {"lr_scaled": "lr", "dt": "dt", "xgb": "xgb", "lgb": "lgb"}
+    names = {family: family.removesuffix("_scaled") for family in families}
     splits = {"tail": holdout_tail(feats, HOLDOUT_ROWS), "head": holdout_head(feats, HOLDOUT_ROWS)}
     with ThreadPoolExecutor(max_workers=len(splits)) as pool:
         results = dict(zip(splits, pool.map(
-            lambda name: _family_metrics(spark, splits[name], families, names)[0], splits
+            lambda name: _family_metrics(spark, splits[name], list(families), names)[0], splits
         )))
     result = None
     for split_name, metrics in results.items():
@@ -220,6 +220,11 @@ def compare_models_two_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def compare_quick_models_two_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The families that fit in about a minute, on both holdouts: a daily check without the 2,000-round model."""
+    return compare_models_two_splits(spark, data_dir, ("lr_scaled", "dt", "xgb"))
+
+
 def same_hour_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaky baseline from same-hour covariates: scaled least squares, tree and boosting."""
     hourly = hourly_demand(typed_sessions(spark, data_dir)).where(F.col("avg_kwh").isNotNull())
@@ -263,9 +268,9 @@ def log_runs(spark: SparkSession, metrics: DataFrame, trained_at: datetime) -> D
     return spark.read.parquet(uri).where(F.col("run_id").isin(list(ids.values())))
 
 
-def log_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_training_runs(spark: SparkSession, data_dir: str, families: tuple[str, ...] = tuple(FAMILIES)) -> DataFrame:
     """Train every family and append one experiment-run record per model."""
-    metrics = train_all_families(spark, data_dir)
+    metrics = train_all_families(spark, data_dir, families).checkpoint(eager=True)  # read twice below
     return log_runs(spark, metrics, datetime.now())
 
 
@@ -330,6 +335,11 @@ def train_and_promote(spark: SparkSession, data_dir: str, families: tuple[str, .
     return named.select("family", "model_name", "n_train", "n_test", "mae", "rmse", "r2")
 
 
+def train_and_promote_quick_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training run of lr, dt and xgb that promotes the best of them, for frequent retraining."""
+    return train_and_promote(spark, data_dir, ("lr", "dt", "xgb"), with_earlier_reports=False)
+
+
 def evaluate_saved_model(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
     """Score the tail test rows with the model at ``model_path``; write metrics and residuals.
 

@@ -74,7 +74,8 @@ def score_with_registry_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if record is None:
         raise FileNotFoundError("the registry names no production model")
     name = record["model_name"]
-    scored = score(read_input(spark, data_dir, "feature_batches"), R.load_model(model_store(spark), name), name)
+    model = R.load_model(model_store(spark), name, record["model_path"])
+    scored = score(read_input(spark, data_dir, "feature_batches"), model, name)
     return write_and_reload(spark, scored, out(spark, "predictions", "registry", f"run_id={run_id()}"), replace=True)
 
 

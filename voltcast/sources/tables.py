@@ -65,6 +65,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order of their names."""
+    fs, hpath = _filesystem(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
+
+
 def listing_signature(spark: SparkSession, path: str) -> tuple:
     """Paths, sizes and modification times of the files under ``path``; changes when the data does."""
     fs, hpath = _filesystem(spark, path)
