@@ -59,12 +59,15 @@ def test_rule_counts_match_brute_force(docs, empty, texts):
     assert host_rules.judge(empty).count() == 0
 
 
-def test_a_host_of_mostly_failing_documents_is_rejected_whole(spark):
+def test_documents_are_judged_by_their_own_failures_and_their_host(spark):
     good = " ".join(f"word{i}" for i in range(40))
-    rows = [(i, good if i % 10 else "short", "good") for i in range(300)]
-    rows += [(1000 + i, "short" if i % 10 else good, "junk") for i in range(300)]
-    kept = host_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("rules.kept")
-    assert {r.source for r in kept.select("doc.source").distinct().collect()} == {"good"} and kept.count() == 270
+    symbols, lines = good + " #####", "\n".join([good] + ["again"] * 5)
+    made = {"average": [good] * 240 + ["short"] * 40 + [symbols] * 10 + [lines] * 10,
+            "junk": [good] * 30 + ["short"] * 270, "clean": [good] * 998 + [symbols, "short"]}
+    rows = [(text, host) for host, texts in made.items() for text in texts]
+    judged = host_rules.judge(spark.createDataFrame(rows, "text string, source string"))
+    kept = Counter((r.source, r.text) for r in judged.where("rules.kept").select("doc.*").collect())
+    assert kept == {("average", good): 240, ("junk", good): 30, ("clean", good): 998, ("clean", symbols): 1}
 
 
 def _ranks():

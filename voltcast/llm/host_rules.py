@@ -1,10 +1,13 @@
-"""Quality rules judged per host.
+"""Quality rules judged with a look at the host.
 
-Every document is measured against simple text rules. A host whose documents
-mostly break them is rejected as a whole, because what a junk host publishes is
-rarely worth keeping even where a single page slips through the rules. Hosts
-with few documents say little about themselves, so their failure rate is shrunk
-towards the corpus rate by a beta prior fitted to all hosts.
+Every document is measured against simple text rules. One that passes them all is
+kept, whatever else its host publishes. One that is too short or too repetitive is
+rejected. One that breaks the rule on symbols or on duplicate lines is rejected
+too, unless its host hardly ever fails: good pages break these rules now and then
+on every host, so where almost nothing else fails, a broken rule is more likely
+such a false alarm than junk. Hosts with few documents say little about
+themselves, so their failure rate is shrunk towards the corpus rate by a beta
+prior fitted to all hosts.
 
 Defined cases: a null or empty text has no words and fails; a null host is a
 host of its own; repeated rows count once each; an empty table gives an empty
@@ -26,7 +29,8 @@ WINDOW = 8
 MAX_REPEATED_PERCENT = 30
 MAX_SYMBOLS_PERCENT = 10
 MAX_DUPLICATE_LINES_PERCENT = 30
-MAX_HOST_FAILURE_RATE = 0.5
+# Share of good documents among those that break the rule on symbols or duplicate lines, as rated samples show.
+FALSE_ALARMS = 0.03
 
 
 def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
@@ -78,8 +82,8 @@ def text_measures(text: Column) -> Column:
     return let(words(text), measures)
 
 
-def judge(docs: DataFrame, text: str = "text", host: str = "source", carry: Sequence[str] | None = None,
-          max_host_failure_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
+def judge(docs: DataFrame, text: str = "text", host: str = "source",
+          carry: Sequence[str] | None = None) -> DataFrame:
     """Each document's measures and verdict.
 
     Returns two structs: ``doc`` with the ``carry`` columns (default: all), and
@@ -108,16 +112,18 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", carry: Sequ
         m.n_words, m.word_chars, m.n_symbols, m.lines.n_lines.alias("n_lines"),
         m.lines.n_dup_lines.alias("n_dup_lines"), m.n_repeat_words, base_failed.alias("base_failed"),
         F.col("rate").alias("host_failure_rate"),
-        (~base_failed & (F.col("rate") <= max_host_failure_rate)).alias("kept"),
+        (~failed | (~base_failed & F.col("trusted"))).alias("kept"),
     ).alias("rules"))
 
 
 def host_rates(failures: DataFrame) -> DataFrame:
-    """Failure rate of each host, shrunk by a beta prior fitted to all hosts by moments.
+    """Failure rate of each host, shrunk by a beta prior fitted to all hosts by moments, and whether it is trusted.
 
     ``failures`` has columns ``host`` and ``failed``. The prior's mean is the
     corpus rate; its strength follows from how much the hosts' rates vary beyond
     what their sizes explain. Hosts that do not differ share the corpus rate.
+    False alarms are equally frequent on all hosts; a host is ``trusted`` if they
+    make up more than half of its rate.
     """
     hosts = failures.groupBy("host").agg(F.count("*").alias("n"), F.count_if("failed").alias("k"))
     sums = hosts.agg(F.sum("n").alias("total"), F.sum("k").alias("fails"), F.count("*").alias("hosts"),
@@ -129,4 +135,5 @@ def host_rates(failures: DataFrame) -> DataFrame:
     strength = F.when(between > noise * 1e-6, F.greatest(noise / between - 1, F.lit(0.0))).otherwise(1e6)
     prior = sums.select(mean.alias("prior_mean"), strength.alias("prior_strength"))
     rate = (F.col("k") + F.col("prior_mean") * F.col("prior_strength")) / (F.col("n") + F.col("prior_strength"))
-    return with_statistic(hosts, prior).select("host", rate.alias("rate"))
+    return with_statistic(hosts, prior).select(
+        "host", rate.alias("rate"), (rate < 2 * FALSE_ALARMS * F.col("prior_mean")).alias("trusted"))
