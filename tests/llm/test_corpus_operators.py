@@ -111,6 +111,23 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(r.p["replaced"] for r in again.collect()) == 2 * len(values)  # pseudonyms are valid values themselves
 
 
+def test_telephone_numbers_with_any_area_code_are_permuted(spark):
+    # Telephone numbers made up for this test.
+    forms = ["+1 ({}) {}-7713", "+1{}{}7713", "+1-{}-{}-7713", "({}) {}-7713", "1 ({}) {}-7713"]
+    values = [form.format(*codes) for form in forms for codes in (("017", "555"), ("117", "055"), ("743", "155"), ("743", "555"))]
+    found = spark.createDataFrame([(v,) for v in values + ["017 555 7713"]], "text string").select(
+        "text", pseudonyms.pseudonymize(F.col("text"), "key").alias("p")).collect()
+    codes = lambda text: [int(re.sub(r"\D", "", text)[-10:][i:i + 3]) for i in (0, 3)]
+    for text, (fresh, replaced) in found[:-1]:
+        assert replaced == 1 and fresh != text and re.sub(r"\d", "9", fresh) == re.sub(r"\d", "9", text)
+        assert (min(codes(fresh)) >= 200) == (min(codes(text)) >= 200)
+    assert found[-1].p["text"] == "017 555 7713"  # neither country code nor brackets
+    # Different numbers never meet in one pseudonym.
+    numbers = spark.range(0, 1_000_000, 37).select(F.format_string(
+        "+1 (%03d) %03d-7713", F.floor(F.col("id") / 1000), F.col("id") % 1000).alias("n"))
+    assert numbers.select(pseudonyms._nanp("key", F.col("n")).alias("n")).distinct().count() == numbers.count()
+
+
 def test_dates_of_a_century_are_permuted(spark):
     days = spark.range(36_524).select(F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")),
                                                     "yyyy-MM-dd").alias("d"))

@@ -11,7 +11,7 @@ no lookup table, no shuffle.
 Kind               What is kept; the rest is permuted
 =================  ============================================================
 payment card       length, separators, first digit, valid check digit
-telephone          separators and country code; North American numbers stay valid
+telephone          separators and country code; valid North American numbers stay valid
 IBAN               country, letters, layout, valid check digits
 social security    layout; parts stay in their valid ranges
 IPv4 address       dotted form
@@ -45,7 +45,9 @@ DATE = r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?
 IBAN = r"(?<![\p{L}\p{N}])[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
 CARD = r"(?<![\p{L}\p{N}-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\p{L}\p{N}]|-\d)"
 SSN = r"(?<![\p{L}\p{N}-])\d{3}-\d\d-\d{4}(?![\p{L}\p{N}]|-\d)"
-NANP = r"(?<![\p{L}\p{N}+-])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![\p{L}\p{N}]|-\d)"
+# Country code or brackets mark a telephone number; without them, only valid area codes and exchanges tell it from others.
+NANP = (r"(?<![\p{L}\p{N}+-])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?|(?:1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]"
+        r"|(?:1[ .-]?)?[2-9]\d\d[ .-][2-9]\d\d[ .-])\d{4}(?![\p{L}\p{N}]|-\d)")
 PHONE = r"(?<![\p{L}\p{N}+])\+[2-9]\d{0,2}(?:[ .-]?\(?\d{2,5}\)?){2,5}(?![\p{L}\p{N}]|[.-]\d)"
 KINDS = {"email": EMAIL, "ip": IP, "date": DATE, "iban": IBAN, "card": CARD, "ssn": SSN, "nanp": NANP, "phone": PHONE}
 # All but e-mail addresses start with a digit, a capital letter or a sign, which the first look-ahead tests quickly.
@@ -151,13 +153,25 @@ def _ssn(key: str, value: Column) -> Column:
 
 
 def _nanp(key: str, value: Column) -> Column:
+    """Area codes and exchanges run from 200 in valid numbers; the others are permuted among themselves."""
+
     def replaced(digits: Column) -> Column:
         prefix = F.substring(digits, F.lit(1), F.char_length(digits) - 10)
         area, exchange, line = (F.substring(digits, F.char_length(digits) - back, F.lit(n)).cast("int")
                                 for back, n in ((9, 3), (6, 3), (3, 4)))
-        mixed = permute(key, "nanp", (area - 200) * 800 + exchange - 200, line, 800 * 800, 10_000)
-        return let(mixed, lambda x: F.concat(
-            prefix, (F.floor(x["a"] / 800) + 200).cast("string"), (x["a"] % 800 + 200).cast("string"), _pad(x["b"], 4)))
+        valid = (area >= 200) & (exchange >= 200)
+        # The others: 200 areas with 1,000 exchanges each, then 800 areas with 200 exchanges each.
+        place = (F.when(valid, (area - 200) * 800 + exchange - 200).when(area < 200, area * 1000 + exchange)
+                 .otherwise(200_000 + (area - 200) * 200 + exchange))
+        mixed = permute(key, "nanp", place, line, F.when(valid, 800 * 800).otherwise(360_000), 10_000)
+
+        def written(x: Column) -> Column:
+            at = x["a"]
+            front = (F.when(valid, (F.floor(at / 800) + 200) * 1000 + at % 800 + 200).when(at < 200_000, at)
+                     .otherwise((F.floor((at - 200_000) / 200) + 200) * 1000 + at % 200))
+            return F.concat(prefix, _pad(front, 6), _pad(x["b"], 4))
+
+        return let(mixed, written)
 
     return let(_digits(value), lambda d: _refill(value, replaced(d)))
 
