@@ -65,6 +65,19 @@ def test_csv_ingest_entry_point(spark):
     assert spark.read.parquet(base + "/store/parquets/sessions").count() == 1
 
 
+def test_csv_ingest_keeps_sessions_with_line_breaks_whole(spark):
+    from voltcast.plans.sessions import ingest_csv_export
+
+    # Made-up export rows.
+    remarks = ['late";\n\\x', "two\r\nlines ", "plain"]
+    raw = export_rows(spark, [session("05.03.2024 07:05", kwh="3,5", remarks=r) for r in remarks])
+    base = tempfile.mkdtemp(prefix="voltcast-ingest-")
+    (raw.write.option("header", True).option("sep", ";").option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(base + "/csv"))
+    rows = ingest_csv_export(spark, base + "/csv", base + "/typed").collect()
+    assert sorted(rows, key=str) == sorted(type_sessions(raw).collect(), key=str) and len(rows) == 3
+
+
 def test_csv_with_doubled_quotes_and_line_breaks(spark):
     import csv
 

@@ -23,9 +23,11 @@ def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_export(spark: SparkSession, csv_path: str, table_uri: str, store: str | None = None) -> DataFrame:
     """A ``;``-separated CSV export to the typed Parquet table, also published when ``store`` is given.
 
-    ``table_uri`` must not hold data yet: existing data there is never removed.
+    Remarks may hold line breaks, so each file is read by one task: a large export
+    should come as many files. ``table_uri`` must not hold data yet: existing data
+    there is never removed.
     """
-    typed = type_sessions(read_session_csv(spark, csv_path))
+    typed = type_sessions(read_session_csv(spark, csv_path, line_breaks=True))
     result = write_and_reload(spark, typed, table_uri)
     if store:
         publish(result, store, "sessions")
