@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -41,6 +42,19 @@ def test_month_partitions_prune(spark):
     assert len(files) >= 3 and all(p.endswith(".parquet") for p in files)
 
 
+def test_listed_files_hold_every_session_of_their_month(spark, small_dir):
+    from voltcast.plans import sessions
+
+    files = sessions.list_dataset_files(spark, small_dir).collect()
+    listed, months = Counter(), Counter()
+    for r in files:
+        listed[tuple(r.object_key.split("/")[:-1])] += r.sessions
+    for r in sessions.clean_sessions(spark, small_dir).select("start_plugin").collect():
+        months[(f"year={r[0].year}", f"month={r[0].month}") if r[0] else ("year=__HIVE_DEFAULT_PARTITION__",
+                                                                         "month=__HIVE_DEFAULT_PARTITION__")] += 1
+    assert listed == months and len({r.object_key for r in files}) == len(files) and min(r.size_bytes for r in files) > 0
+
+
 def test_metrics_records_round_trip(spark):
     uri = tempfile.mkdtemp(prefix="voltcast-metrics-") + "/reports"
     rec = spark.createDataFrame(

@@ -9,7 +9,7 @@ from voltcast.operators import cleaning as C
 from voltcast.plans.common import cleaned, median_rate, out, raw_sessions, store_uri, typed_sessions
 from voltcast.schema import CLEAN_SESSION_COLUMNS
 from voltcast.sources.sessions import read_session_csv, type_sessions
-from voltcast.sources.tables import publish, write_and_reload, write_table
+from voltcast.sources.tables import list_dataset, publish, write_and_reload, write_table
 
 
 def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +98,14 @@ def partition_sessions_by_month(spark: SparkSession, data_dir: str) -> DataFrame
     path = out(spark, "sessions", "by_month")
     write_table(dated, path, partition_by=("year", "month"), replace=True)
     return spark.read.parquet(path).select(*CLEAN_SESSION_COLUMNS, "year", "month")
+
+
+def list_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path, size and number of sessions of every file that ``partition_sessions_by_month`` writes."""
+    partition_sessions_by_month(spark, data_dir)
+    path = out(spark, "sessions", "by_month")
+    key = lambda file: F.regexp_extract(file, "year=[^/]*/month=[^/]*/[^/]*$", 0).alias("object_key")
+    files = list_dataset(spark, path).select(key("path"), F.col("bytes").alias("size_bytes"))
+    rows = spark.read.parquet(path).select(key("_metadata.file_path")).groupBy("object_key").agg(F.count("*").alias("sessions"))
+    return files.join(rows, "object_key", "left").select(
+        "object_key", "size_bytes", F.coalesce("sessions", F.lit(0)).alias("sessions"))
