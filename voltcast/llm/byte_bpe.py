@@ -13,19 +13,16 @@ empty bytes; special tokens are never produced.
 from __future__ import annotations
 
 import base64
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models
 
-# Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 500_000
-# A task forgets the units it has seen when there are more than this.
-MAX_KNOWN_UNITS = 300_000
+from voltcast.llm.units import GROUP_CHARS, ByteLevelTokenizer, UnitEncoder, byte_alphabet, groups, pick
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -34,13 +31,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def byte_alphabet() -> list[str]:
-    """The character that stands for each byte: itself if printable, else the next one from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(b if b in printable else next(spare)) for b in range(256)]
-
-
 def build_tokenizer(ranks: dict[bytes, int]) -> str:
     """A tokenizer definition (JSON) that merges like the rank table does.
 
@@ -54,79 +44,16 @@ def build_tokenizer(ranks: dict[bytes, int]) -> str:
         cuts = [(token[:i], token[i:]) for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
         merges += [(spell[a], spell[b]) for a, b in sorted(cuts, key=lambda cut: (ranks[cut[0]], ranks[cut[1]]))]
     model = models.BPE(vocab={spell[t]: r for t, r in ranks.items()}, merges=merges, ignore_merges=True)
-    tokenizer = Tokenizer(model)
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True, trim_offsets=False)
-    return tokenizer.to_str()
+    return Tokenizer(model).to_str()
 
 
-def units(text: str) -> list[str]:
-    """``text`` cut at single spaces, each of which belongs to the unit that it precedes.
-
-    No token holds a space and what stands before it, so every space followed by
-    a visible character is a safe place to cut.
-    """
-    return re.split(r" (?=\S)", text) if re.search(r" (?:\s|$)", text) else text.split(" ")
-
-
-def _pick(flat: np.ndarray, ends: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists ``rows`` of a ragged table, joined, and where each of them ends."""
-    picked = sizes[rows]
-    stops = np.cumsum(picked)
-    return flat[np.arange(picked.sum()) + np.repeat(ends[rows] - stops, picked)], stops
-
-
-class UnitEncoder:
-    """Encodes texts by looking up their units; each distinct unit is tokenized once."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.token_bytes[i] = len(token)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.flat, self.ends = np.zeros(0, np.int32), np.zeros(0, np.int64)
-
-    def _learn(self, new: list[str]) -> None:
-        """Tokenizes ``new`` units in one text; token lengths tell where each unit ends."""
-        [found] = self.tokenizer.encode_batch_fast([" " + " ".join(new)], add_special_tokens=False)
-        ids = np.array(found.ids, np.int32)
-        unit_ends = np.cumsum([len(unit.encode()) + 1 for unit in new])
-        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), unit_ends, side="right")
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.flat, self.ends = np.r_[self.flat, ids], np.r_[self.ends, len(self.flat) + ends]
-
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, joined, and where each text ends."""
-        if len(self.known) > MAX_KNOWN_UNITS:
-            self._forget()
-        parts = [units(text) for text in texts]
-        # A text's first unit has no space before it, so it is tokenized by itself.
-        first = [np.array(e.ids, np.int32)
-                 for e in self.tokenizer.encode_batch_fast([p[0] for p in parts], add_special_tokens=False)]
-        rest = [unit for p in parts for unit in p[1:]]
-        if new := [unit for unit in dict.fromkeys(rest) if unit not in self.known]:
-            self._learn(new)
-        sizes = np.diff(self.ends, prepend=0)
-        ids, stops = _pick(self.flat, self.ends, sizes, np.fromiter(map(self.known.__getitem__, rest), np.int64, len(rest)))
-        last = np.r_[0, stops][np.cumsum([len(p) - 1 for p in parts])]
-        joined = [x for head, tail in zip(first, np.split(ids, last[:-1])) for x in (head, tail)]
-        return np.concatenate(joined), last + np.cumsum([len(head) for head in first])
-
-
-def _groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """Texts in groups of about ``GROUP_CHARS`` characters, so that working memory stays small."""
-    group, chars = [], 0
-    for text in texts:
-        group.append(text or "")
-        chars += len(group[-1])
-        if chars > GROUP_CHARS:
-            yield group
-            group, chars = [], 0
-    if group:
-        yield group
+@lru_cache(maxsize=1)
+def _vocabulary(definition: str) -> tuple[UnitEncoder, np.ndarray, np.ndarray]:
+    """Encoder, bytes of all tokens by id, and bytes per token; kept for the next task of the same worker."""
+    model = ByteLevelTokenizer(Tokenizer.from_str(definition))
+    byte_of = {char: byte for byte, char in enumerate(byte_alphabet())}
+    tokens = sorted((i, token) for token, i in model.tokenizer.get_vocab().items())
+    return UnitEncoder(model), np.array([byte_of[char] for _, token in tokens for char in token], np.uint8), model.token_bytes
 
 
 def first_characters(text: str, token_bytes: np.ndarray) -> np.ndarray:
@@ -146,15 +73,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     kind = source.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = UnitEncoder(definition.value)
+        encoder, _, token_bytes = _vocabulary(definition.value)
         for batch in batches:
             at = 0
-            for group in _groups(t.as_py() for t in batch.column(1)):
-                ids, ends = encoder(group)
+            for group in groups(t.as_py() for t in batch.column(1)):
+                [(ids, ends)] = encoder(group)
                 bounds = np.r_[0, ends].astype(np.int32)
                 columns = [batch.column(0).slice(at, len(group)), pa.ListArray.from_arrays(bounds, ids)]
                 if offsets:
-                    starts = [first_characters(t, encoder.token_bytes[ids[a:b]])
+                    starts = [first_characters(t, token_bytes[ids[a:b]])
                               for t, a, b in zip(group, bounds[:-1], bounds[1:])]
                     columns.append(pa.ListArray.from_arrays(bounds, np.concatenate(starts).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(columns, [key, "ids", "starts"][:len(columns)])
@@ -169,16 +96,13 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema) + ", decoded binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        byte_of = {char: byte for byte, char in enumerate(byte_alphabet())}
-        vocabulary = sorted((i, token) for token, i in Tokenizer.from_str(definition.value).get_vocab().items())
-        flat = np.array([byte_of[char] for _, token in vocabulary for char in token], np.uint8)
-        sizes = np.array([len(token) for _, token in vocabulary])
+        _, flat, sizes = _vocabulary(definition.value)
         ends = np.cumsum(sizes)
         for batch in batches:
             column, texts = batch.column(batch.schema.get_field_index("ids")), []
             for ids in column:
                 tokens = ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)
-                texts.append(b"".join(_pick(flat, ends, sizes, tokens[i:i + GROUP_CHARS])[0].tobytes()
+                texts.append(b"".join(pick(flat, ends, sizes, tokens[i:i + GROUP_CHARS])[0].tobytes()
                                       for i in range(0, len(tokens), GROUP_CHARS)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              [*batch.schema.names, "decoded"])

@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.llm import (byte_bpe, chosen_path, host_rules, lookup_shards, mixing, pseudonyms, quality_grades,
-                          topk_search, toxicity, warc)
+from voltcast.llm import (alignment, byte_bpe, chosen_path, host_rules, lookup_shards, mixing, pseudonyms, quality_grades,
+                          simhash, topk_search, toxicity, warc, whitening)
 from voltcast.session import checkpoint_dir
 
 PSEUDONYM_KEY_CONF = "voltcast.pseudonym.key"
@@ -100,3 +100,28 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     return topk_search.top_k(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along its 16 directions of most variance, each scaled to unit variance."""
+    found = whitening.whiten(_read(spark, data_dir, "embeddings"))
+    place = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")
+    return found.select("vec_id", "n", "deviation", "identity_error", place).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"),
+        "value.whitened", "value.explained", "identity_error")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near documents it belongs to."""
+    found = simhash.near_documents(_read(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece vocabulary cut every document, and how usual its links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as definition:
+        byte_level = definition.read()
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
+        pieces = model.read()
+    return alignment.alignment_summary(_read(spark, data_dir, "documents"), byte_level, pieces)
