@@ -34,7 +34,7 @@ from voltcast.llm.units import UNITS_AT_ONCE, ByteLevelTokenizer, UnitEncoder, g
 
 SPACE_MARK = "▁"
 # Links that are joined with the counts, or counted, at once.
-LINKS_AT_ONCE = 1_000_000
+LINKS_AT_ONCE = 300_000
 
 
 class PieceTokenizer:
@@ -85,7 +85,7 @@ def align_texts(texts: list[str], encoder: UnitEncoder) -> list[pa.Array]:
     (a_ids, a_ends), (b_ids, b_ends) = encoder(known)
     a, b = (_token_ends(ids, ends, tokenizer.token_bytes)
             for ids, ends, tokenizer in zip((a_ids, b_ids), (a_ends, b_ends), encoder.tokenizers))
-    links = a.join(b, ["doc", "end"], join_type="inner", left_suffix="_a", right_suffix="_b").sort_by(
+    links = a.join(b, ["doc", "end"], join_type="inner", left_suffix="_a", right_suffix="_b", use_threads=False).sort_by(
         [("position_a", "ascending"), ("position_b", "ascending")]).combine_chunks()
     stops = [links.column(f"position_{side}").to_numpy() + 1 for side in "ab"]
     pairs = pc.binary_join_element_wise(_joined(a["id"].combine_chunks(), stops[0]), _joined(b["id"].combine_chunks(), stops[1]), "|")
@@ -114,6 +114,7 @@ def align(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "doc_id",
             for group in groups(t.as_py() for t in batch.column(1)):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(group)), *align_texts(group, encoder)], names)
                 at += len(group)
+        encoder.forget()
 
     return source.mapInArrow(run, f"`{key}` {source.schema[0].dataType.simpleString()}, n_a long, n_b long, groups string, "
                                   "linked_a array<int>, linked_b array<int>")
@@ -139,7 +140,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
         for batch in _slices(batches):
             found = pa.table({"a": batch.column(0).flatten(), "b": batch.column(1).flatten()})
             found = found.append_column("n", pa.array(np.ones(len(found), np.int64)))
-            total = pa.concat_tables([found, *([total] if total else [])]).group_by(["a", "b"]).aggregate([("n", "sum")])
+            total = pa.concat_tables([found, *([total] if total else [])]).group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")])
             total = total.select(["a", "b", "n_sum"]).rename_columns(["a", "b", "n"])
         if total:
             yield from total.to_batches()
@@ -159,7 +160,8 @@ def with_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
         for batch in _slices(batches):
             a, b = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)
             links = pa.table({"doc": pc.list_parent_indices(a), "a": a.flatten(), "b": b.flatten()})
-            sums = links.join(table.value, ["a", "b"], join_type="inner").group_by("doc").aggregate([("best", "sum"), ("n", "sum")])
+            sums = (links.join(table.value, ["a", "b"], join_type="inner", use_threads=False)
+                    .group_by("doc", use_threads=False).aggregate([("best", "sum"), ("n", "sum")]))
             found = np.zeros((2, batch.num_rows), np.int64)
             found[:, sums["doc"].to_numpy()] = sums["best_sum"].to_numpy(), sums["n_sum"].to_numpy()
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], [*columns, "n_best", "count_sum"])

@@ -86,6 +86,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
                     columns.append(pa.ListArray.from_arrays(bounds, np.concatenate(starts).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(columns, [key, "ids", "starts"][:len(columns)])
                 at += len(group)
+        encoder.forget()
 
     return source.mapInArrow(run, f"`{key}` {kind}, ids array<int>" + ", starts array<int>" * offsets)
 

@@ -21,9 +21,9 @@ UNIT = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 # The split pattern of byte-level BPE vocabularies: merges never cross its matches.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 500_000
+GROUP_CHARS = 300_000
 # Known units are forgotten when there are more than this.
-MAX_KNOWN_UNITS = 500_000
+MAX_KNOWN_UNITS = 250_000
 # Tokenizers are fastest on short inputs.
 UNITS_AT_ONCE = 100
 
@@ -81,9 +81,10 @@ class UnitEncoder:
 
     def __init__(self, *tokenizers: UnitTokenizer):
         self.tokenizers = tokenizers
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drops all units; called at the end of a task, so that an idle worker holds only its tokenizers."""
         self.known: dict[str, int] = defaultdict(count().__next__)  # numbers new units as they come
         self.tables = [(np.zeros(0, np.int32), np.zeros(0, np.int64)) for _ in self.tokenizers]
 
@@ -101,7 +102,7 @@ class UnitEncoder:
     def __call__(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each tokenizer, the ids of all texts, joined, and where each text ends."""
         if len(self.known) > MAX_KNOWN_UNITS:
-            self._forget()
+            self.forget()
         parts = [UNIT.findall(text) for text in texts]
         before, text_ends = len(self.known), np.cumsum([len(part) for part in parts])
         rows = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, text_ends[-1])
