@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from voltcast.ml import boosting
 from voltcast.ml import registry as R
 from voltcast.ml.evaluation import regression_metrics
-from voltcast.ml.training import boosting_curve, fit, fit_cached, predict
+from voltcast.ml.training import fit, fit_cached, predict
 from voltcast.plans import models
 
 FEATS = ["a", "b", "c"]
@@ -47,11 +48,51 @@ def test_tree_leaves_are_training_means(table):
 
 def test_boosting_curve_ends_at_model_error(spark, table):
     df, _, _ = table
-    model = fit(df, "xgb", FEATS, maxIter=5)
-    curve = boosting_curve(model, df)
-    assert len(curve) == 5
-    mse = regression_metrics(predict(model, df)).first().mse
-    assert np.isclose(curve[-1], mse)
+    model = fit(df, "xgb", FEATS, rounds=5)
+    curve = {r["round"]: r.test_mse for r in boosting.validation_curve(model.stages[-1], df, "total_kwh").collect()}
+    assert sorted(curve) == [1, 2, 3, 4, 5] and curve[5] < curve[1]
+    assert np.isclose(curve[5], regression_metrics(predict(model, df)).first().mse)
+
+
+def brute_tree(x, y, leaves, least):
+    """Best-first splits found by trying every value of every feature; returns each row's leaf mean."""
+    parts = [np.arange(len(y))]
+    while len(parts) < leaves:
+        spread = lambda rows: ((y[rows] - y[rows].mean()) ** 2).sum()
+        tried = [(spread(rows) - spread(rows[left]) - spread(rows[~left]), i, f, v)
+                 for i, rows in enumerate(parts) for f in range(x.shape[1]) for v in np.unique(x[rows, f])
+                 if min((left := x[rows, f] <= v).sum(), (~left).sum()) >= least]
+        _, i, f, v = max(tried)
+        rows = parts.pop(i)
+        parts += [rows[x[rows, f] <= v], rows[x[rows, f] > v]]
+    found = np.empty(len(y))
+    for rows in parts:
+        found[rows] = y[rows].mean()
+    return found
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_boosted_tree_equals_brute_force(spark, table, tasks):
+    df, x, y = table
+    x, y = x[:150], y[:150]
+    rows = spark.createDataFrame([(*map(float, a), float(b)) for a, b in zip(x, y)], df.schema).repartition(tasks)
+    growth = boosting.Growth(rounds=1, rate=1.0, max_leaves=6, min_rows=5, bins=255)
+    model = boosting.BoostedTrees(FEATS, "total_kwh", growth).fit(rows)
+    found = {r.total_kwh: r.prediction for r in model.transform(rows).collect()}
+    assert np.allclose([found[v] for v in y], brute_tree(x, y, 6, 5))
+
+
+def test_stopped_boosting_resumes_from_saved_trees(spark, table, tmp_path, monkeypatch):
+    df = table[0].repartition(1)
+    monkeypatch.setattr(boosting, "SAVE_EVERY", 4)
+    train = lambda rounds, folder: boosting.BoostedTrees(FEATS, "total_kwh", boosting.Growth(rounds, 0.3), str(tmp_path / folder)).fit(df)
+    train(4, "stopped")
+    first = next((tmp_path / "stopped").iterdir())
+    written = first.stat().st_mtime_ns
+    (tmp_path / "stopped" / "upto-000008-cut-short").mkdir()  # a write that did not finish
+    resumed, whole = train(10, "stopped"), train(10, "whole")
+    assert first.stat().st_mtime_ns == written and len(list((tmp_path / "stopped").iterdir())) == 4
+    assert np.allclose(np.array(resumed.getOrDefault("nodes")), np.array(whole.getOrDefault("nodes")))
 
 
 def test_fitted_models_are_reused_and_round_trip(table):
@@ -130,6 +171,18 @@ def test_family_predictions_side_by_side(spark, small_dir):
     assert len(got) == len(single) and all(abs(r.lr - single[r.hour]) < 1e-6 for r in got)
 
 
+def test_forecasts_of_both_holdouts_side_by_side(spark, small_dir):
+    rows = models.forecasts_side_by_side(spark, small_dir, ("lr_scaled", "dt")).collect()
+    errors = models.compare_models_two_splits(spark, small_dir, ("lr_scaled", "dt")).collect()
+    for split in ("tail", "head"):
+        part = sorted((r for r in rows if r.split == split), key=lambda r: r.hour)
+        edge = part[-168:] if split == "tail" else part[:168]
+        assert len(part) == 720 and [r for r in part if r.edge_week] == edge
+        for family in ("lr", "dt"):
+            [error] = [r.mae for r in errors if (r.split, r.family) == (split, family)]
+            assert np.isclose(error, np.mean([abs(r.total_kwh - r[family]) for r in part]))
+
+
 def test_training_flows_over_chosen_families(spark, small_dir):
     families = ("lr", "dt")
     errors = {r.family: r for r in models.train_all_families(spark, small_dir, families).collect()}

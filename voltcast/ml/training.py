@@ -1,17 +1,17 @@
-"""MLlib pipelines for the four forecasting families, and fitting with a model cache.
+"""ML pipelines for the four forecasting families, and fitting with a model cache.
 
 Families (defaults of the training run):
 
 * ``lr``  – ordinary least squares with intercept;
 * ``lr_scaled`` – z-scores fitted on the training rows, then least squares;
 * ``dt``  – regression tree of depth 5;
-* ``xgb`` – 100 boosted trees of depth 5, learning rate 0.3;
-* ``lgb`` – 2,000 boosted trees, learning rate 0.05, at most 31 leaves
-  (depth-wise MLlib trees of depth 4 have at most 16), 20 rows per leaf.
+* ``xgb`` – 100 boosted trees of depth 5, learning rate 0.3, penalised leaf values;
+* ``lgb`` – 2,000 boosted trees, learning rate 0.05, at most 31 leaves, 20 rows per leaf.
 
 Fitted models are cached under a fingerprint of their training rows and
 parameters, so a rerun after a lost executor or driver, or another job on
-the same split, loads the model instead of fitting it again.
+the same split, loads the model instead of fitting it again. Boosted fits also
+save their trees on the way, and resume from them.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ import json
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltcast.ml.boosting import BoostedTrees, Growth
 from voltcast.schema import FEATURES, TARGET
 from voltcast.sources.tables import path_exists
 
@@ -37,9 +38,8 @@ FAMILY_PARAMS = {
     "lr": {"kind": "ols"},
     "lr_scaled": {"kind": "ols", "scale": True},
     "dt": {"kind": "tree", "maxDepth": 5, "maxBins": 256},
-    "xgb": {"kind": "gbt", "maxIter": 100, "maxDepth": 5, "stepSize": 0.3, "maxBins": 64},
-    "lgb": {"kind": "gbt", "maxIter": 2000, "maxDepth": 4, "stepSize": 0.05, "maxBins": 64,
-            "minInstancesPerNode": 20},
+    "xgb": {"kind": "boosted", "rounds": 100, "rate": 0.3, "max_depth": 5, "max_leaves": 32, "penalty": 1.0},
+    "lgb": {"kind": "boosted", "rounds": 2000, "rate": 0.05, "max_leaves": 31, "min_rows": 20},
 }
 
 
@@ -47,10 +47,15 @@ def assembler(features=FEATURES, output="features") -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=output, handleInvalid="keep")
 
 
-def build_pipeline(family: str, features=FEATURES, target: str = TARGET, **overrides) -> Pipeline:
-    """Unfitted pipeline for ``family``; ``overrides`` replace its default parameters."""
+def build_pipeline(family: str, features=FEATURES, target: str = TARGET, progress: str | None = None, **overrides) -> Pipeline:
+    """Unfitted pipeline for ``family``; ``overrides`` replace its default parameters.
+
+    ``progress`` is where a long fit may save what it has, to resume from it.
+    """
     params = {**FAMILY_PARAMS[family], **overrides}
     kind = params.pop("kind")
+    if kind == "boosted":
+        return Pipeline(stages=[BoostedTrees(features, target, Growth(**params), progress)])
     stages = [assembler(features, "raw_features" if params.get("scale") else "features")]
     if kind == "ols":
         if params.pop("scale", False):
@@ -63,13 +68,6 @@ def build_pipeline(family: str, features=FEATURES, target: str = TARGET, **overr
         stages.append(DecisionTreeRegressor(
             featuresCol="features", labelCol=target, predictionCol="prediction", seed=SEED, **params
         ))
-    elif kind == "gbt":
-        # Checkpoints every 25 rounds keep the lineage of long fits short; caching
-        # node ids costs more than it saves on the shallow trees used here.
-        settings = {"lossType": "squared", "checkpointInterval": 25, "cacheNodeIds": False, **params}
-        stages.append(GBTRegressor(
-            featuresCol="features", labelCol=target, predictionCol="prediction", seed=SEED, **settings
-        ))
     else:
         raise ValueError(f"unknown model kind {kind!r}")
     return Pipeline(stages=stages)
@@ -102,12 +100,13 @@ def fingerprint(train: DataFrame, family: str, features=FEATURES, target: str =
     return hashlib.sha256(spec.encode()).hexdigest()[:20]
 
 
-def fit(train: DataFrame, family: str, features=FEATURES, target: str = TARGET, **overrides) -> PipelineModel:
+def fit(train: DataFrame, family: str, features=FEATURES, target: str = TARGET, progress: str | None = None,
+        **overrides) -> PipelineModel:
     """Fit ``family`` on the non-null training rows."""
     rows, _ = _training_rows(train, features, target)
     rows = rows.persist()
     try:
-        return build_pipeline(family, features, target, **overrides).fit(rows)
+        return build_pipeline(family, features, target, progress, **overrides).fit(rows)
     finally:
         rows.unpersist()
 
@@ -115,11 +114,13 @@ def fit(train: DataFrame, family: str, features=FEATURES, target: str = TARGET,
 def fit_cached(train: DataFrame, family: str, cache_uri: str, features=FEATURES, target: str = TARGET,
                **overrides) -> PipelineModel:
     """Like :func:`fit`, but reuse a model already fitted on the same rows and parameters."""
-    path = f"{cache_uri.rstrip('/')}/{family}-{fingerprint(train, family, features, target, **overrides)}"
+    name = f"{family}-{fingerprint(train, family, features, target, **overrides)}"
+    path = f"{cache_uri.rstrip('/')}/{name}"
     spark = train.sparkSession
     if path_exists(spark, path):
         return PipelineModel.load(path)
-    model = fit(train, family, features, target, **overrides)
+    progress = f"{cache_uri.rstrip('/')}-progress/{name}"
+    model = fit(train, family, features, target, progress, **overrides)
     if not path_exists(spark, path):
         model.write().save(path)
     return model
@@ -131,10 +132,3 @@ def predict(model: PipelineModel, df: DataFrame, output: str = "prediction") ->
     drop = [c for c in ("features", "raw_features") if c in scored.columns and c not in df.columns]
     scored = scored.drop(*drop)
     return scored.withColumnRenamed("prediction", output) if output != "prediction" else scored
-
-
-def boosting_curve(model: PipelineModel, test: DataFrame, target: str = TARGET) -> list[float]:
-    """Mean squared test error after each boosting round of a fitted GBT pipeline."""
-    gbt = model.stages[-1]
-    vectors = model.stages[0].transform(test.select(*model.stages[0].getInputCols(), target).dropna())
-    return list(gbt.evaluateEachIteration(vectors, "squared"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltcast.ml import registry as R
+from voltcast.ml.boosting import validation_curve
 from voltcast.ml.evaluation import regression_metrics
 from voltcast.ml.splits import edge_slices, holdout_head, holdout_tail, keyed_holdout_tail
-from voltcast.ml.training import boosting_curve, fit_cached, predict
+from voltcast.ml.training import fit_cached, predict
 from voltcast.operators.demand import hourly_demand
 from voltcast.operators.features import demand_features
 from voltcast.plans.common import out, read_input, shared, store_uri, typed_sessions
@@ -21,6 +22,7 @@ from voltcast.schema import FAMILIES, FEATURES, TARGET
 from voltcast.sources.tables import publish, write_and_reload, write_table
 
 HOLDOUT_ROWS = 720
+WEEK_ROWS = 168
 EXPERIMENT = "ev"
 # The leaky baseline: same-hour covariates plus calendar fields.
 SAME_HOUR_FEATURES = ["n_sessions", "avg_kwh", "hour_of_day", "day_of_week", "month"]
@@ -82,7 +84,7 @@ def materialize_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_week_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last 168 feature rows with actuals and the same-hour-yesterday value."""
-    return edge_slices(features(spark, data_dir), 168).select("side", "hour", TARGET, "lag_24")
+    return edge_slices(features(spark, data_dir), WEEK_ROWS).select("side", "hour", TARGET, "lag_24")
 
 
 def naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +157,31 @@ def train_boosted_2000(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_one(spark, data_dir, "lgb", "lgb")
 
 
+def forecasts_side_by_side(spark: SparkSession, data_dir: str,
+                           families: tuple[str, ...] = ("lr_scaled", "dt", "xgb", "lgb")) -> DataFrame:
+    """Actual energy of every test hour of both holdouts beside each family's prediction.
+
+    ``edge_week`` marks the week at the open end of the history: the last one of
+    the tail holdout and the first one of the head holdout.
+    """
+    feats = features(spark, data_dir)
+    result = None
+    for name, split in (("tail", holdout_tail), ("head", holdout_head)):
+        split_df = split(feats, HOLDOUT_ROWS)
+        train, test = split_df.where(F.col("split") == "train"), split_df.where(F.col("split") == "test")
+        order = F.desc("hour") if name == "tail" else F.asc("hour")
+        edge = test.orderBy(order).limit(WEEK_ROWS).agg((F.min if name == "tail" else F.max)("hour")).first()[0]
+        with ThreadPoolExecutor(max_workers=len(families)) as pool:
+            fitted = list(pool.map(lambda family: fit_cached(train, family, _cache(spark)), families))
+        for family, model in zip(families, fitted):
+            test = predict(model, test, output=family.removesuffix("_scaled"))
+        in_edge = F.col("hour") >= F.lit(edge) if name == "tail" else F.col("hour") <= F.lit(edge)
+        part = test.select(F.lit(name).alias("split"), "hour", TARGET, *[f.removesuffix("_scaled") for f in families],
+                           in_edge.alias("edge_week"))
+        result = part if result is None else result.unionByName(part)
+    return result
+
+
 def family_predictions(spark: SparkSession, data_dir: str, families: tuple[str, ...] = ("lr", "dt", "xgb")) -> DataFrame:
     """Actual demand of the tail test rows beside the prediction of each family, in a column named by it."""
     split_df = tail_split(spark, data_dir)
@@ -168,9 +195,7 @@ def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test mean squared error after each of the 2,000 boosting rounds."""
     split_df = tail_split(spark, data_dir)
     model, _ = _fit_and_predict(spark, split_df, "lgb")
-    losses = boosting_curve(model, split_df.where(F.col("split") == "test"))
-    schema = T.StructType([T.StructField("round", T.IntegerType()), T.StructField("test_mse", T.DoubleType())])
-    return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)], schema)
+    return validation_curve(model.stages[-1], split_df.where(F.col("split") == "test"), TARGET)
 
 
 def _family_metrics(spark, split_df, families, family_names=None, feature_cols=FEATURES):
