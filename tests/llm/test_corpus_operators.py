@@ -196,6 +196,34 @@ def test_near_duplicates_match_brute_force(docs, empty, texts):
     assert chosen_path.near_duplicates(empty).count() == 0
 
 
+def test_low_similarity_makes_all_the_runs_it_needs(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=7))
+    rows = []
+    for i in range(60):  # 100 words in common of 200: 96 of 292 shingles
+        shared = [word() for _ in range(100)]
+        rows += [(2 * i + j, " ".join(shared + [word() for _ in range(98)])) for j in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = chosen_path.near_duplicates(docs, similarity=0.3, recall=0.99).collect()
+    assert chosen_path.runs_needed(0.3, 0.99) > chosen_path.POSITIONS // 2 - 1
+    assert sum(r.class_id == r.doc_id // 2 * 2 for r in found) >= 0.98 * len(rows)
+
+
+def test_block_pairs_of_one_group_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(chosen_path, "BLOCK_SETS", 10)
+    texts = [f"a b c d e f g h i j k l m n o p q r s t {i}" for i in range(60)]
+    members = spark.createDataFrame([(chosen_path._set_id(chosen_path.shingles(t)), 1, t) for t in texts],
+                                    "set_id long, group long, text string")
+    links = chosen_path._verify(members, 0.8).withColumn("task", F.spark_partition_id())
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # else a test's few rows end up in one task
+    try:
+        assert links.select("task").distinct().count() > 1
+    finally:
+        spark.conf.unset(coalesce)
+    assert {r.n for r in links.groupBy("set_id").agg(F.sum("links").alias("n")).collect()} == {59}
+
+
 def test_classifiers_on_held_out_texts(spark, empty):
     rng = random.Random(9)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(200)]

@@ -81,7 +81,12 @@ def _set_id(tokens: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(tokens.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
+def positions_needed(runs: int) -> int:
+    """Tokens to sample from each set: every run starts from two positions of its own."""
+    return max(POSITIONS, 2 * runs)
+
+
+def sketch(docs: DataFrame, key: str, text: str, positions: int = POSITIONS) -> DataFrame:
     """``doc_id``, ``set_id`` (null without words) and ``tokens``, the sampled tokens of every document."""
     source = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"))
 
@@ -91,14 +96,15 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"],
                 "set_id": pd.array([_set_id(s) if len(s) else None for s in sets], "Int64"),
-                "tokens": [sampled_tokens(s) if len(s) else None for s in sets],
+                "tokens": [sampled_tokens(s, positions) if len(s) else None for s in sets],
             })
 
     return source.mapInPandas(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, set_id long, tokens binary")
 
 
 def _token_matrix(column: pa.Array) -> np.ndarray:
-    return np.array([np.frombuffer(t, np.uint32) for t in column.to_pylist()]).reshape(-1, POSITIONS)
+    tokens = column.to_pylist()
+    return np.frombuffer(b"".join(tokens), np.uint32).reshape(len(tokens), -1 if tokens else 0)
 
 
 def _bucket_links(buckets: DataFrame, least: float) -> DataFrame:
@@ -156,7 +162,7 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFr
     token_at = lambda position: F.substring(F.col("tokens"), position * 4 + 1, F.lit(4))
     follow: Column = F.xxhash64("path", "position", token_at(F.col("position")))
     # A run starts from two tokens: documents that only quote the same passage often share one.
-    runs = min(runs_needed(similarity, recall), POSITIONS // 2)
+    runs = runs_needed(similarity, recall)
     rows = sets.select("set_id", "tokens", F.explode(F.array(*[
         F.xxhash64(F.lit(run), token_at(F.lit(2 * run)), token_at(F.lit(2 * run + 1))) for run in range(runs)])).alias("path"))
     small, links = [], []
@@ -172,7 +178,7 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFr
             large.join(hubs, "path").select("set_id", "path", "tokens", "hub", "hub_tokens")), "hub-agreement")
         links.append(compared.where((F.col("alike") >= least_to_hub) & (F.col("set_id") != F.col("hub"))).select(
             F.col("set_id").alias("a"), F.col("hub").alias("b")))
-        position = lambda i: F.pmod(F.xxhash64("path", F.lit(i)), F.lit(POSITIONS)).cast("int")
+        position = lambda i: F.pmod(F.xxhash64("path", F.lit(i)), F.lit(positions_needed(runs))).cast("int")
         rows = compared.where(F.col("alike") < near).select(
             "set_id", "tokens", "path", F.explode(F.array_distinct(F.array(*[position(i) for i in range(BRANCHES)]))).alias("position")
         ).select("set_id", "tokens", follow.alias("path"))
@@ -234,7 +240,8 @@ def _verify(members: DataFrame, similarity: float) -> DataFrame:
         return exact_links(part["set_id"].to_numpy(), list(part["tokens"]), blocks == part["i"].iloc[0],
                            blocks == part["j"].iloc[0], similarity)
 
-    return tasks.groupBy("group", "i", "j").applyInPandas(compare, "set_id long, links long, root long")
+    # Dealt by block pair: the join leaves all rows of a group in one partition.
+    return tasks.repartition("group", "i", "j").groupBy("group", "i", "j").applyInPandas(compare, "set_id long, links long, root long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8,
@@ -246,7 +253,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     that a document's own set is linked to; copies with the same set are in its
     class without being counted.
     """
-    sketched = stored(sketch(docs, key, text), "sketches")
+    sketched = stored(sketch(docs, key, text, positions_needed(runs_needed(similarity, recall))), "sketches")
     sets = stored(
         sketched.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "tokens")).alias("first"))
         .select("set_id", "first.*"), "shingle-sets")

@@ -2,12 +2,11 @@
 
 Every document is measured against simple text rules. One that passes them all is
 kept, whatever else its host publishes. One that is too short or too repetitive is
-rejected. One that breaks the rule on symbols or on duplicate lines is rejected
-too, unless its host hardly ever fails: good pages break these rules now and then
-on every host, so where almost nothing else fails, a broken rule is more likely
-such a false alarm than junk. Hosts with few documents say little about
-themselves, so their failure rate is shrunk towards the corpus rate by a beta
-prior fitted to all hosts.
+rejected. The limits on symbols and on duplicate lines depend on the host: where
+fewer documents fail than elsewhere, a document a little over the limit is more
+likely a good one with a table or a list, so the limit is raised in proportion.
+Hosts with few documents say little about themselves, so their failure rate is
+shrunk towards the corpus rate by a beta prior fitted to all hosts.
 
 Defined cases: a null or empty text has no words and fails; a null host is a
 host of its own; repeated rows count once each; an empty table gives an empty
@@ -29,8 +28,8 @@ WINDOW = 8
 MAX_REPEATED_PERCENT = 30
 MAX_SYMBOLS_PERCENT = 10
 MAX_DUPLICATE_LINES_PERCENT = 30
-# Share of good documents among those that break the rule on symbols or duplicate lines, as rated samples show.
-FALSE_ALARMS = 0.03
+# The limits of the best hosts are this many times the usual ones.
+MOST_LENIENT = 2.0
 
 
 def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
@@ -100,30 +99,33 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source",
     )
     m = F.col("m")
     base_failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED_PERCENT * m.n_words)
-    failed = (
-        base_failed
-        | (100 * m.n_symbols > MAX_SYMBOLS_PERCENT * m.n_words)
-        | (100 * m.lines.n_dup_lines > MAX_DUPLICATE_LINES_PERCENT * m.lines.n_lines)
-    )
-    hosts = stored(host_rates(measured.select("host", failed.alias("failed"))), "host-verdicts")
+
+    def failed(leniency: Column) -> Column:
+        return (
+            base_failed
+            | (100 * m.n_symbols > MAX_SYMBOLS_PERCENT * leniency * m.n_words)
+            | (100 * m.lines.n_dup_lines > MAX_DUPLICATE_LINES_PERCENT * leniency * m.lines.n_lines)
+        )
+
+    hosts = stored(host_rates(measured.select("host", failed(F.lit(1.0)).alias("failed"))), "host-verdicts")
     joined = measured.join(hosts.withColumnRenamed("host", "judged_host"),
                            F.col("host").eqNullSafe(F.col("judged_host")), "left")
     return joined.select("doc", F.struct(
         m.n_words, m.word_chars, m.n_symbols, m.lines.n_lines.alias("n_lines"),
         m.lines.n_dup_lines.alias("n_dup_lines"), m.n_repeat_words, base_failed.alias("base_failed"),
         F.col("rate").alias("host_failure_rate"),
-        (~failed | (~base_failed & F.col("trusted"))).alias("kept"),
+        (~failed(F.col("leniency"))).alias("kept"),
     ).alias("rules"))
 
 
 def host_rates(failures: DataFrame) -> DataFrame:
-    """Failure rate of each host, shrunk by a beta prior fitted to all hosts by moments, and whether it is trusted.
+    """Failure rate of each host, shrunk by a beta prior fitted to all hosts by moments, and its leniency.
 
     ``failures`` has columns ``host`` and ``failed``. The prior's mean is the
     corpus rate; its strength follows from how much the hosts' rates vary beyond
     what their sizes explain. Hosts that do not differ share the corpus rate.
-    False alarms are equally frequent on all hosts; a host is ``trusted`` if they
-    make up more than half of its rate.
+    ``leniency`` is how many times lower than the corpus rate the host's rate is,
+    between 1 and ``MOST_LENIENT``.
     """
     hosts = failures.groupBy("host").agg(F.count("*").alias("n"), F.count_if("failed").alias("k"))
     sums = hosts.agg(F.sum("n").alias("total"), F.sum("k").alias("fails"), F.count("*").alias("hosts"),
@@ -135,5 +137,6 @@ def host_rates(failures: DataFrame) -> DataFrame:
     strength = F.when(between > noise * 1e-6, F.greatest(noise / between - 1, F.lit(0.0))).otherwise(1e6)
     prior = sums.select(mean.alias("prior_mean"), strength.alias("prior_strength"))
     rate = (F.col("k") + F.col("prior_mean") * F.col("prior_strength")) / (F.col("n") + F.col("prior_strength"))
+    times_lower = F.when(rate > 0, F.col("prior_mean") / rate).otherwise(MOST_LENIENT)
     return with_statistic(hosts, prior).select(
-        "host", rate.alias("rate"), (rate < 2 * FALSE_ALARMS * F.col("prior_mean")).alias("trusted"))
+        "host", rate.alias("rate"), F.greatest(F.lit(1.0), F.least(F.lit(MOST_LENIENT), times_lower)).alias("leniency"))
