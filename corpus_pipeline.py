@@ -15,7 +15,7 @@ from voltcast.llm.queries import pseudonym_key, ranks
 
 
 def reject_by_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that break the rules; a host that hardly ever does is trusted in doubtful cases."""
+    """Drops documents that break the rules, whose limits are higher on hosts that seldom do."""
     return host_rules.judge(docs).where("rules.kept").select("doc.*")
 
 
