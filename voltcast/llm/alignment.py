@@ -135,38 +135,49 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_links(aligned: DataFrame) -> DataFrame:
     """How often each id pair (``a``, ``b``) is linked in the corpus, and whether that is the most for its ``b``."""
 
+    def counted(parts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")])
+        return sums.select(["a", "b", "n_sum"]).rename_columns(["a", "b", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in _slices(batches):
-            found = pa.table({"a": batch.column(0).flatten(), "b": batch.column(1).flatten()})
-            found = found.append_column("n", pa.array(np.ones(len(found), np.int64)))
-            total = pa.concat_tables([found, *([total] if total else [])]).group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")])
-            total = total.select(["a", "b", "n_sum"]).rename_columns(["a", "b", "n"])
-        if total:
-            yield from total.to_batches()
-
-    counts = aligned.select("linked_a", "linked_b").mapInArrow(run, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+        parts, waiting = [], 0
+        for batch in batches:
+            parts.append(pa.table({"a": batch.column(0), "b": batch.column(1), "n": np.ones(batch.num_rows, np.int64)}))
+            waiting += batch.num_rows
+            if waiting > LINKS_AT_ONCE:
+                parts, waiting = [counted(parts)], 0
+        if parts:
+            yield from counted(parts).to_batches()
+
+    # One row per link keeps Arrow batches small, however long the documents are.
+    links = aligned.select(F.inline(F.arrays_zip(F.col("linked_a").alias("a"), F.col("linked_b").alias("b"))))
+    counts = links.mapInArrow(run, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
     return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
 
 
 def with_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """``aligned`` with ``n_best``, its links whose pair is the most frequent of its ``b``, and ``count_sum`` over all links."""
+    """``aligned`` with counts in place of its links.
+
+    ``n_links`` counts them, ``n_best`` those whose pair is the most frequent of
+    its ``b``, and ``count_sum`` adds up how often their pairs are linked.
+    """
     table = aligned.sparkSession.sparkContext.broadcast(counts.toArrow())  # bounded by the vocabularies
-    columns = [c for c in aligned.columns if c not in ("linked_a", "linked_b")] + ["linked_a", "linked_b"]
+    columns = [c for c in aligned.columns if c not in ("linked_a", "linked_b")]
     kinds = {f.name: f.dataType.simpleString() for f in aligned.schema}
-    schema = ", ".join(f"`{c}` {kinds[c]}" for c in columns) + ", n_best long, count_sum long"
+    schema = ", ".join(f"`{c}` {kinds[c]}" for c in columns) + ", n_links long, n_best long, count_sum long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             a, b = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)
             links = pa.table({"doc": pc.list_parent_indices(a), "a": a.flatten(), "b": b.flatten()})
             sums = (links.join(table.value, ["a", "b"], join_type="inner", use_threads=False)
-                    .group_by("doc", use_threads=False).aggregate([("best", "sum"), ("n", "sum")]))
-            found = np.zeros((2, batch.num_rows), np.int64)
-            found[:, sums["doc"].to_numpy()] = sums["best_sum"].to_numpy(), sums["n_sum"].to_numpy()
-            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], [*columns, "n_best", "count_sum"])
+                    .group_by("doc", use_threads=False).aggregate([("n", "count"), ("best", "sum"), ("n", "sum")]))
+            found = np.zeros((3, batch.num_rows), np.int64)
+            found[:, sums["doc"].to_numpy()] = [sums[name].to_numpy() for name in ("n_count", "best_sum", "n_sum")]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *map(pa.array, found)],
+                                             [*columns, "n_links", "n_best", "count_sum"])
 
-    return aligned.select(*columns).mapInArrow(run, schema)
+    return aligned.select(*columns, "linked_a", "linked_b").mapInArrow(run, schema)
 
 
 def groups_digest(groups: Column) -> Column:
@@ -178,6 +189,5 @@ def alignment_summary(docs: DataFrame, byte_level: str, pieces: bytes, key: str
     """Per document: numbers of tokens, groups and links, a digest of the groups, and how usual its links are."""
     aligned = stored(align(docs, byte_level, pieces, key, text).select(
         key, "n_a", "n_b", groups_digest(F.col("groups")).alias("groups_sha256"), "linked_a", "linked_b"), "alignment")
-    links = F.size("linked_a").cast("long")
     return with_link_counts(aligned, count_links(aligned)).select(
-        key, "n_a", "n_b", links.alias("n_groups"), links.alias("n_links"), "n_best", "count_sum", "groups_sha256")
+        key, "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")

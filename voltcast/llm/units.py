@@ -23,7 +23,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 300_000
 # Known units are forgotten when there are more than this.
-MAX_KNOWN_UNITS = 250_000
+MAX_KNOWN_UNITS = 150_000
 # Tokenizers are fastest on short inputs.
 UNITS_AT_ONCE = 100
 
