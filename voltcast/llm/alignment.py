@@ -18,8 +18,8 @@ count and come back once each; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +58,8 @@ class PieceTokenizer:
         return np.concatenate(found)
 
 
-@lru_cache(maxsize=1)
 def _encoder(byte_level: str, pieces: bytes) -> UnitEncoder:
-    """The encoder of both vocabularies; kept for the next task of the same worker."""
+    """The encoder of both vocabularies, made anew for every task so that later stages have its memory."""
     return UnitEncoder(ByteLevelTokenizer(Tokenizer.from_str(byte_level)), PieceTokenizer(pieces))
 
 
@@ -114,7 +113,9 @@ def align(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "doc_id",
             for group in groups(t.as_py() for t in batch.column(1)):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(group)), *align_texts(group, encoder)], names)
                 at += len(group)
-        encoder.forget()
+        del encoder
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, f"`{key}` {source.schema[0].dataType.simpleString()}, n_a long, n_b long, groups string, "
                                   "linked_a array<int>, linked_b array<int>")
@@ -135,23 +136,17 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_links(aligned: DataFrame) -> DataFrame:
     """How often each id pair (``a``, ``b``) is linked in the corpus, and whether that is the most for its ``b``."""
 
-    def counted(parts: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(parts).group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")])
-        return sums.select(["a", "b", "n_sum"]).rename_columns(["a", "b", "n"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, waiting = [], 0
-        for batch in batches:
-            parts.append(pa.table({"a": batch.column(0), "b": batch.column(1), "n": np.ones(batch.num_rows, np.int64)}))
-            waiting += batch.num_rows
-            if waiting > LINKS_AT_ONCE:
-                parts, waiting = [counted(parts)], 0
-        if parts:
-            yield from counted(parts).to_batches()
-
-    # One row per link keeps Arrow batches small, however long the documents are.
-    links = aligned.select(F.inline(F.arrays_zip(F.col("linked_a").alias("a"), F.col("linked_b").alias("b"))))
-    counts = links.mapInArrow(run, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+        total = None
+        for batch in _slices(batches):
+            found = pa.table({"a": batch.column(0).flatten(), "b": batch.column(1).flatten()})
+            found = found.append_column("n", pa.array(np.ones(len(found), np.int64)))
+            total = pa.concat_tables([found, *([total] if total else [])]).group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")])
+            total = total.select(["a", "b", "n_sum"]).rename_columns(["a", "b", "n"])
+        if total:
+            yield from total.to_batches()
+
+    counts = aligned.select("linked_a", "linked_b").mapInArrow(run, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
     return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
 
 
