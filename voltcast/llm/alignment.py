@@ -18,8 +18,8 @@ count and come back once each; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,9 @@ from voltcast.llm.units import UNITS_AT_ONCE, ByteLevelTokenizer, UnitEncoder, g
 
 SPACE_MARK = "▁"
 # Links that are joined with the counts, or counted, at once.
-LINKS_AT_ONCE = 300_000
+LINKS_AT_ONCE = 100_000
+# Units are held with the tokens of both vocabularies.
+MAX_KNOWN_UNITS = 150_000
 
 
 class PieceTokenizer:
@@ -58,9 +60,11 @@ class PieceTokenizer:
         return np.concatenate(found)
 
 
+@lru_cache(maxsize=1)
 def _encoder(byte_level: str, pieces: bytes) -> UnitEncoder:
-    """The encoder of both vocabularies, made anew for every task so that later stages have its memory."""
-    return UnitEncoder(ByteLevelTokenizer(Tokenizer.from_str(byte_level)), PieceTokenizer(pieces))
+    """The encoder of both vocabularies; kept for the next task of the same worker."""
+    return UnitEncoder(ByteLevelTokenizer(Tokenizer.from_str(byte_level)), PieceTokenizer(pieces),
+                       max_known=MAX_KNOWN_UNITS)
 
 
 def _token_ends(ids: np.ndarray, ends: np.ndarray, token_bytes: np.ndarray) -> pa.Table:
@@ -113,9 +117,7 @@ def align(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "doc_id",
             for group in groups(t.as_py() for t in batch.column(1)):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(group)), *align_texts(group, encoder)], names)
                 at += len(group)
-        del encoder
-        gc.collect()
-        pa.default_memory_pool().release_unused()
+        encoder.forget()
 
     return source.mapInArrow(run, f"`{key}` {source.schema[0].dataType.simpleString()}, n_a long, n_b long, groups string, "
                                   "linked_a array<int>, linked_b array<int>")

@@ -79,8 +79,8 @@ def pick(flat: np.ndarray, ends: np.ndarray, sizes: np.ndarray, rows: np.ndarray
 class UnitEncoder:
     """Encodes texts with one or more tokenizers by looking up their units."""
 
-    def __init__(self, *tokenizers: UnitTokenizer):
-        self.tokenizers = tokenizers
+    def __init__(self, *tokenizers: UnitTokenizer, max_known: int = MAX_KNOWN_UNITS):
+        self.tokenizers, self.max_known = tokenizers, max_known
         self.forget()
 
     def forget(self) -> None:
@@ -101,7 +101,7 @@ class UnitEncoder:
 
     def __call__(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each tokenizer, the ids of all texts, joined, and where each text ends."""
-        if len(self.known) > MAX_KNOWN_UNITS:
+        if len(self.known) > self.max_known:
             self.forget()
         parts = [UNIT.findall(text) for text in texts]
         before, text_ends = len(self.known), np.cumsum([len(part) for part in parts])
