@@ -117,6 +117,7 @@ def align(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "doc_id",
             for group in groups(t.as_py() for t in batch.column(1)):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(group)), *align_texts(group, encoder)], names)
                 at += len(group)
+                pa.default_memory_pool().release_unused()
         encoder.forget()
 
     return source.mapInArrow(run, f"`{key}` {source.schema[0].dataType.simpleString()}, n_a long, n_b long, groups string, "
@@ -158,25 +159,33 @@ def count_links(aligned: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
 
 
+def _pair_key(a, b):
+    """One 64-bit number per id pair, from columns or arrays."""
+    return a * 2**32 + b
+
+
 def with_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """``aligned`` with counts in place of its links.
 
     ``n_links`` counts them, ``n_best`` those whose pair is the most frequent of
     its ``b``, and ``count_sum`` adds up how often their pairs are linked.
     """
-    table = aligned.sparkSession.sparkContext.broadcast(counts.toArrow())  # bounded by the vocabularies
+    # One row per id pair, so bounded by the vocabularies; in order of the pairs, so that links find theirs by bisection.
+    found = counts.select(_pair_key(F.col("a").cast("long"), F.col("b")).alias("pair"), "n", "best").toArrow().sort_by("pair")
+    table = aligned.sparkSession.sparkContext.broadcast([found[c].to_numpy() for c in ("pair", "n", "best")])
     columns = [c for c in aligned.columns if c not in ("linked_a", "linked_b")]
     kinds = {f.name: f.dataType.simpleString() for f in aligned.schema}
     schema = ", ".join(f"`{c}` {kinds[c]}" for c in columns) + ", n_links long, n_best long, count_sum long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, n, best = table.value
         for batch in _slices(batches):
             a, b = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)
-            links = pa.table({"doc": pc.list_parent_indices(a), "a": a.flatten(), "b": b.flatten()})
-            sums = (links.join(table.value, ["a", "b"], join_type="inner", use_threads=False)
-                    .group_by("doc", use_threads=False).aggregate([("n", "count"), ("best", "sum"), ("n", "sum")]))
+            doc = pc.list_parent_indices(a).to_numpy()
+            rows = np.searchsorted(pairs, _pair_key(a.flatten().to_numpy().astype(np.int64), b.flatten().to_numpy()))
             found = np.zeros((3, batch.num_rows), np.int64)
-            found[:, sums["doc"].to_numpy()] = [sums[name].to_numpy() for name in ("n_count", "best_sum", "n_sum")]
+            for sums, values in zip(found, (1, best[rows], n[rows])):
+                np.add.at(sums, doc, values)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *map(pa.array, found)],
                                              [*columns, "n_links", "n_best", "count_sum"])
 
