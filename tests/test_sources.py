@@ -111,3 +111,29 @@ def test_partition_values_keep_their_type(spark):
     back = write_and_reload(spark, df, f"{base}/t", partition_by=("station",))
     assert {r.station for r in back.collect()} == {"007", "012"}
     assert write_and_reload(spark, df.limit(0), f"{base}/none", partition_by=("station",)).count() == 0
+
+
+def test_records_with_line_breaks_are_read_in_several_blocks(spark):
+    import csv
+    import random
+
+    from voltcast.sources.csv_records import read_csv_records
+
+    rng = random.Random(3)
+    # Made-up remarks; some records are longer than a block of 2,000 bytes.
+    pieces = ['"', ";", "\n", "\r\n", "\\", " x ", "ü", "word"]
+    remarks = ["a" + "".join(rng.choices(pieces, k=rng.choice([3, 10, 40]))) for _ in range(400)] + ["line\n" * 2_000, "end"]
+    folder = tempfile.mkdtemp()
+    for name, columns in (("one", ["id", "text"]), ("two", ["text", "id"])):
+        with open(f"{folder}/{name}.csv", "w", newline="", encoding="utf-8") as out:
+            writer = csv.DictWriter(out, columns, delimiter=";")
+            writer.writeheader()
+            writer.writerows({"id": f"{name}{i}", "text": text} for i, text in enumerate(remarks))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+        read = {r["id"]: r["text"] for r in read_csv_records(spark, folder, ";").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert read == {f"{name}{i}": text for name in ("one", "two") for i, text in enumerate(remarks)}

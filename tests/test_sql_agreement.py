@@ -17,7 +17,7 @@ JOBS = {
     **{n: getattr(sessions, n) for n in (
         "ingest_sessions", "clean_sessions", "median_charging_rate", "impute_missing_sessions",
         "reconcile_durations", "start_hour_repairs", "dedupe_sessions", "incomplete_sessions", "long_sessions",
-        "session_quality_counts", "partition_sessions_by_month")},
+        "session_quality_counts", "partition_sessions_by_month", "station_peak_occupancy", "station_hourly_load")},
     **{n: getattr(demand, n) for n in (
         "hourly_demand", "station_hourly_demand", "build_demand_features", "build_station_features",
         "category_demand_features", "slot_history", "station_demand_gaps")},

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcast.operators import cleaning as C
+from voltcast.operators.occupancy import hourly_load, peak_occupancy
 from voltcast.plans.common import cleaned, median_rate, out, raw_sessions, store_uri, typed_sessions
 from voltcast.schema import CLEAN_SESSION_COLUMNS
 from voltcast.sources.sessions import read_session_csv, type_sessions
@@ -23,8 +24,7 @@ def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_export(spark: SparkSession, csv_path: str, table_uri: str, store: str | None = None) -> DataFrame:
     """A ``;``-separated CSV export to the typed Parquet table, also published when ``store`` is given.
 
-    Remarks may hold line breaks, so each file is read by one task: a large export
-    should come as many files. ``table_uri`` must not hold data yet: existing data
+    Remarks may hold line breaks. ``table_uri`` must not hold data yet: existing data
     there is never removed.
     """
     typed = type_sessions(read_session_csv(spark, csv_path, line_breaks=True))
@@ -83,6 +83,18 @@ def long_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.long_sessions(clean)
 
 
+def station_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most cars plugged in at once at every station, and when: how many charging points it needs."""
+    clean, _ = cleaned(spark, data_dir)
+    return peak_occupancy(clean)
+
+
+def station_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy that every station delivers in each clock hour, spread over the sessions' stays."""
+    clean, _ = cleaned(spark, data_dir)
+    return hourly_load(clean)
+
+
 def session_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw defects and repairs, counted in one row."""
     return C.quality_counts(raw_sessions(spark, data_dir), median_rate(spark, data_dir))
@@ -96,7 +108,9 @@ def partition_sessions_by_month(spark: SparkSession, data_dir: str) -> DataFrame
         F.year("start_plugin").alias("year"), F.month("start_plugin").alias("month"),
     )
     path = out(spark, "sessions", "by_month")
-    write_table(dated, path, partition_by=("year", "month"), replace=True)
+    # Large months are written by several tasks, small ones by one, so files follow the size of the data.
+    balanced = dated.hint("rebalance", F.col("year"), F.col("month"))
+    write_table(balanced, path, partition_by=("year", "month"), replace=True)
     return spark.read.parquet(path).select(*CLEAN_SESSION_COLUMNS, "year", "month")
 
 

@@ -503,6 +503,30 @@ SELECT request_id, CAST(pos AS INTEGER) AS pos, len(bad) = 0 AS valid, bad AS ba
 """
 
 # Every statement above, by the name of the job it describes.
+STATION_PEAK_OCCUPANCY_SQL = _PREFIX + """, stays AS (
+  SELECT DISTINCT session_id, garage_id, start_plugin AS s, end_plugout AS e FROM clean
+  WHERE garage_id IS NOT NULL AND end_plugout > start_plugin),
+at_start AS (
+  SELECT a.garage_id, a.s, count(*) AS present
+  FROM (SELECT DISTINCT garage_id, s FROM stays) a JOIN stays b ON a.garage_id = b.garage_id AND b.s <= a.s AND b.e > a.s
+  GROUP BY ALL),
+peaks AS (SELECT garage_id, max(present) AS peak, arg_min(s, (-present, s)) AS first FROM at_start GROUP BY garage_id)
+SELECT garage_id, count(*) AS sessions, any_value(peak) AS peak_sessions, any_value(first) AS peak_start
+FROM stays JOIN peaks USING (garage_id) GROUP BY garage_id
+"""
+
+STATION_HOURLY_LOAD_SQL = _PREFIX + """, stays AS (
+  SELECT garage_id, coalesce(el_kwh, 0) AS kwh, start_plugin AS s,
+    CASE WHEN end_plugout > start_plugin THEN end_plugout ELSE start_plugin + INTERVAL 1 MICROSECOND END AS e
+  FROM clean WHERE garage_id IS NOT NULL AND start_plugin IS NOT NULL),
+hours AS (
+  SELECT *, unnest(generate_series(date_trunc('hour', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour FROM stays)
+SELECT garage_id, hour,
+  sum(kwh * (epoch_us(least(e, hour + INTERVAL 1 HOUR)) - epoch_us(greatest(s, hour))) / (epoch_us(e) - epoch_us(s))) AS load_kwh,
+  count(*) AS sessions
+FROM hours GROUP BY garage_id, hour
+"""
+
 BY_JOB = {
     "ingest_sessions": INGEST_SESSIONS_SQL,
     "clean_sessions": CLEAN_SESSIONS_SQL,
@@ -524,6 +548,8 @@ BY_JOB = {
     "materialize_test_features": MATERIALIZE_TEST_FEATURES_SQL,
     "edge_week_slice": EDGE_WEEK_SLICE_SQL,
     "naive_forecast_errors": NAIVE_FORECAST_ERRORS_SQL,
+    "station_peak_occupancy": STATION_PEAK_OCCUPANCY_SQL,
+    "station_hourly_load": STATION_HOURLY_LOAD_SQL,
     "station_totals": STATION_TOTALS_SQL,
     "top_stations": TOP_STATIONS_SQL,
     "station_iqr_outliers": STATION_IQR_OUTLIERS_SQL,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from voltcast.functions.text import null_if_token, parse_decimal, parse_integer
 from voltcast.functions.timefn import parse_wallclock
 from voltcast.schema import SESSION_COLUMNS, TYPED_SESSION_SCHEMA
+from voltcast.sources.csv_records import read_csv_records
 
 TIME_COLUMNS = ("start_plugin", "end_plugout")
 DECIMAL_COLUMNS = ("el_kwh", "duration_hours")
@@ -88,11 +89,12 @@ def read_session_csv(spark: SparkSession, path: str, sep: str = ";", encoding: s
 
     Comma decimals cannot be read by the CSV reader's number parsing, so
     parsing is left to :func:`type_sessions`. Quotes inside quoted fields are
-    doubled. Set ``line_breaks`` for exports whose fields hold line breaks; Spark
-    then reads each file in one task.
+    doubled. Set ``line_breaks`` for exports whose fields hold line breaks.
     """
+    if line_breaks:
+        return read_csv_records(spark, path, sep, encoding)
     return (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", line_breaks).option("sep", sep).option("encoding", encoding)
+        spark.read.option("header", True).option("escape", '"').option("sep", sep).option("encoding", encoding)
         .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
     )
 
