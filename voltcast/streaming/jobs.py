@@ -27,7 +27,8 @@ FILES_PER_BATCH = 64
 
 
 def _stream_dir(spark: SparkSession, job: str, source: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return shared(spark, "streaming", job, tag)
 
 
@@ -63,41 +64,39 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction calls per one-minute event-time window, counted however late they are logged.
 
-    Files may arrive in any order, so windows stay open: the state is one count per minute.
+    The stream keeps no state: every micro-batch stores its own counts per minute,
+    and a minute's calls are the sum over the batches.
     """
     base = _stream_dir(spark, "request_rate", table_path(data_dir, "scoring_log"))
     calls = read_stream(spark, data_dir, "scoring_log").where(F.col("endpoint") == "/predict")
-    counted = (
-        calls.withColumn("event_time", ntz_to_instant(F.col("ts")))
-        .groupBy(F.window("event_time", "1 minute"))
-        .agg(F.count("*").alias("calls"))
-        .select(instant_to_ntz(F.col("window.start")).alias("window_start"), "calls")
-    )
-    run_available(
-        counted.writeStream.outputMode("update").foreachBatch(batch_writer(f"{base}/updates")),
-        f"{base}/checkpoint",
-    )
-    latest = latest_per_key(read_batches(spark, f"{base}/updates"), ["window_start"])
-    return latest.select("window_start", "calls", (F.col("calls") / 60.0).alias("per_second"))
+
+    def count(batch: DataFrame) -> DataFrame:
+        minute = F.window(ntz_to_instant(F.col("ts")), "1 minute").alias("window")
+        return batch.groupBy(minute).agg(F.count("*").alias("calls")).select(
+            instant_to_ntz(F.col("window.start")).alias("window_start"), "calls")
+
+    run_available(calls.writeStream.foreachBatch(batch_writer(f"{base}/counts", prepare=count)), f"{base}/counts_checkpoint")
+    totals = read_batches(spark, f"{base}/counts").groupBy("window_start").agg(F.sum("calls").alias("calls"))
+    return totals.select("window_start", "calls", (F.col("calls") / 60.0).alias("per_second"))
 
 
 def stream_hourly_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful calls and rows scored per serving model and hour, from the log stream."""
+    """Successful calls and rows scored per serving model and hour, from the log stream.
+
+    Counts are stored per micro-batch and added up, as in :func:`request_rate_per_minute`.
+    """
     base = _stream_dir(spark, "model_calls", table_path(data_dir, "scoring_log"))
     calls = successful_predictions(read_stream(spark, data_dir, "scoring_log"))
-    counted = (
-        calls.withColumn("event_time", ntz_to_instant(F.col("ts")))
-        .groupBy("model_name", F.window("event_time", "1 hour"))
-        .agg(F.count("*").alias("calls"), F.sum("n_rows").cast("long").alias("rows_scored"))
-        .select("model_name", instant_to_ntz(F.col("window.start")).alias("hour"), "calls", "rows_scored")
-    )
-    run_available(
-        counted.writeStream.outputMode("update").foreachBatch(batch_writer(f"{base}/updates")),
-        f"{base}/checkpoint",
-    )
-    return latest_per_key(read_batches(spark, f"{base}/updates"), ["model_name", "hour"]).select(
-        "model_name", "hour", "calls", "rows_scored"
-    )
+
+    def count(batch: DataFrame) -> DataFrame:
+        hour = F.window(ntz_to_instant(F.col("ts")), "1 hour").alias("window")
+        return batch.groupBy("model_name", hour).agg(
+            F.count("*").alias("calls"), F.sum("n_rows").cast("long").alias("rows_scored")
+        ).select("model_name", instant_to_ntz(F.col("window.start")).alias("hour"), "calls", "rows_scored")
+
+    run_available(calls.writeStream.foreachBatch(batch_writer(f"{base}/counts", prepare=count)), f"{base}/counts_checkpoint")
+    return read_batches(spark, f"{base}/counts").groupBy("model_name", "hour").agg(
+        F.sum("calls").alias("calls"), F.sum("rows_scored").alias("rows_scored"))
 
 
 def _current_champion(spark: SparkSession, data_dir: str):

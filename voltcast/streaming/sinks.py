@@ -8,6 +8,8 @@ output of an earlier run is ever removed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +21,10 @@ def batch_path(uri: str, df: DataFrame, batch_id: int) -> str:
     return f"{uri}/batch_id={batch_id}/attempt={run_tag(df.sparkSession)}"
 
 
-def batch_writer(uri: str, partition_by: tuple[str, ...] = ()):
-    """A ``foreachBatch`` function writing each micro-batch to its attempt folder."""
+def batch_writer(uri: str, partition_by: tuple[str, ...] = (), prepare: Callable[[DataFrame], DataFrame] = lambda df: df):
+    """A ``foreachBatch`` function writing ``prepare`` of each micro-batch to its attempt folder."""
     def write(df: DataFrame, batch_id: int) -> None:
-        writer = df.write.mode("overwrite")
+        writer = prepare(df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(batch_path(uri, df, batch_id))
