@@ -53,10 +53,15 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row with the champion's prediction, written per run and source file."""
     name, model = champion(spark, data_dir)
     scored = score(read_input(spark, data_dir, "feature_batches"), model, name)
+    return _written_with_receipts(spark, scored, "table", "receipts")
+
+
+def _written_with_receipts(spark: SparkSession, scored: DataFrame, table: str, receipts: str) -> DataFrame:
+    """``scored`` written per run and source file, with a table of what was written where."""
     run = run_id()
-    path = out(spark, "predictions", "table", f"run_id={run}")
+    path = out(spark, "predictions", table, f"run_id={run}")
     result = write_and_reload(spark, scored.withColumn("source", folder_name(F.col("file_key"))), path, ("source",), replace=True)
-    write_table(scoring_receipts(path, result), out(spark, "predictions", "receipts", f"run_id={run}"), replace=True)
+    write_table(scoring_receipts(path, result), out(spark, "predictions", receipts, f"run_id={run}"), replace=True)
     return result.drop("source").select(*scored.columns)
 
 
@@ -69,14 +74,17 @@ def scoring_receipts(predictions_uri: str, scored: DataFrame) -> DataFrame:
 
 
 def score_with_registry_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feature row with the prediction of the model that the registry names as production."""
+    """Every feature row with the prediction of the model that the registry names as production.
+
+    Output keys and row counts are written beside the predictions.
+    """
     record = R.read_registry(spark, registry_uri(spark)).first()
     if record is None:
         raise FileNotFoundError("the registry names no production model")
     name = record["model_name"]
     model = R.load_model(model_store(spark), name, record["model_path"])
     scored = score(read_input(spark, data_dir, "feature_batches"), model, name)
-    return write_and_reload(spark, scored, out(spark, "predictions", "registry", f"run_id={run_id()}"), replace=True)
+    return _written_with_receipts(spark, scored, "registry", "registry_receipts")
 
 
 def score_notices(spark: SparkSession, data_dir: str) -> DataFrame:
