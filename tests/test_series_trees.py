@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from voltcast.ml import series_trees
 from voltcast.ml.series_trees import grow_trees, predict
 from voltcast.plans import models, series_models
 from voltcast.schema import FEATURES
@@ -42,6 +43,31 @@ def test_trees_of_many_series_equal_brute_force(spark):
     assert [r.prediction for r in predict(trees, odd, KEYS, FEATS).collect()] == [None] * 3
 
 
+def test_long_series_get_the_same_trees(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = spark.createDataFrame([(name, i, *map(float, rng.normal(size=3))) for name, n in (("x", 700), ("y", 90)) for i in range(n)],
+                                 "name string, i int, a double, b double, y double")
+    trees = lambda: {r.name: r.nodes for r in grow_trees(rows, KEYS, FEATS, "y", depth=3).collect()}
+    whole = trees()
+    monkeypatch.setattr(series_trees, "LONG_SERIES", 100)
+    mixed = trees()
+    assert whole.keys() == mixed.keys() == {"x", "y"} and whole["y"] == mixed["y"]
+    for a, b in zip(whole["x"], mixed["x"], strict=True):
+        assert (a.feature, a.cut) == (b.feature, b.cut) and a.value == (b.value and pytest.approx(b.value))
+
+
+def test_growing_many_trees_takes_as_few_jobs_as_one_pass(spark):
+    """Each level of the trees used to read, shuffle and store all rows again."""
+    rows = spark.range(4000).selectExpr("cast(id % 40 as string) name", "rand(1) a", "rand(2) b", "rand(3) y").checkpoint()
+    spark.sparkContext.setJobGroup("trees", "trees")
+    try:
+        assert grow_trees(rows, KEYS, FEATS, "y").count() == 40
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("trees"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 10
+
+
 def test_next_hour_follows_the_last_observed_one(spark, small_dir):
     rows = series_models.forecast_next_hour(spark, small_dir).collect()
     table = models.features(spark, small_dir)
