@@ -68,6 +68,13 @@ def test_growing_many_trees_takes_as_few_jobs_as_one_pass(spark):
     assert jobs <= 10
 
 
+def test_a_prediction_follows_one_path(spark):
+    trees = spark.createDataFrame([("x", [(1, 5.0, None), (None, None, 10.0), (0, 2.0, None), None, None, (None, None, 20.0), (None, None, 30.0)])],
+                                  f"name string, nodes {series_trees.NODES}")
+    rows = spark.createDataFrame([("x", 9.0, 5.0), ("x", 2.0, 5.1), ("x", 2.1, 6.0), ("x", None, 5.0)], "name string, a double, b double")
+    assert [r.prediction for r in predict(trees, rows, KEYS, FEATS).collect()] == [10.0, 20.0, 30.0, None]
+
+
 def test_next_hour_follows_the_last_observed_one(spark, small_dir):
     rows = series_models.forecast_next_hour(spark, small_dir).collect()
     table = models.features(spark, small_dir)
