@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import export_rows, session
 from voltcast.ml import series_trees
 from voltcast.ml.series_trees import grow_trees, predict
 from voltcast.plans import models, series_models
@@ -72,7 +75,24 @@ def test_a_prediction_follows_one_path(spark):
     trees = spark.createDataFrame([("x", [(1, 5.0, None), (None, None, 10.0), (0, 2.0, None), None, None, (None, None, 20.0), (None, None, 30.0)])],
                                   f"name string, nodes {series_trees.NODES}")
     rows = spark.createDataFrame([("x", 9.0, 5.0), ("x", 2.0, 5.1), ("x", 2.1, 6.0), ("x", None, 5.0)], "name string, a double, b double")
-    assert [r.prediction for r in predict(trees, rows, KEYS, FEATS).collect()] == [10.0, 20.0, 30.0, None]
+    found = predict(trees, rows, KEYS, FEATS)
+    assert [r.prediction for r in found.collect()] == [10.0, 20.0, 30.0, None]
+    # A row's values are put together once, not again at every node.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("array(a#") == 1
+
+
+def test_station_errors_need_predictions_of_test_rows_only(spark, tmp_path, monkeypatch):
+    kwh = [5] * 280 + [h % 7 for h in range(280, 1000)]  # made up: the 112 training rows are all 5
+    at = lambda h: (dt.datetime(2024, 1, 1) + dt.timedelta(hours=h)).strftime("%d.%m.%Y %H:%M")
+    export_rows(spark, [session(at(h), kwh=v, garage_id=g) for g, n in (("long", 1000), ("short", 500)) for h, v in enumerate(kwh[:n])]
+                ).write.parquet(f"{tmp_path}/charge_sessions.parquet")
+    predicted = []
+    monkeypatch.setattr(series_models, "predict", lambda trees, rows, *args: predicted.append(rows.count()) or predict(trees, rows, *args))
+    [row] = series_models.train_station_models(spark, str(tmp_path)).collect()
+    misses = np.abs(np.array(kwh[280:]) - 5)
+    assert (row.garage_id, row.n_train, row.n_test) == ("long", 112, 720) and predicted == [720]
+    assert (row.mae, row.rmse) == pytest.approx((misses.mean(), np.sqrt((misses ** 2).mean())))
+    assert row.lag_24_mae == pytest.approx(np.abs(np.array(kwh[280:]) - kwh[256:976]).mean())
 
 
 def test_next_hour_follows_the_last_observed_one(spark, small_dir):

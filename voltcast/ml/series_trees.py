@@ -119,14 +119,17 @@ def _grow_by_level(rows: DataFrame, keys: list[str], features: list[str], target
 
 def predict(trees: DataFrame, rows: DataFrame, keys: list[str], features: list[str], output: str = "prediction") -> DataFrame:
     """``rows`` with the value of their series' tree; null if a feature or the tree is missing."""
-    values = F.array(*[F.col(f).cast("double") for f in features])
+    levels = F.sequence(F.lit(1), F.round(F.log2(F.size("nodes") + 1)).cast("int"))
 
-    def down(place, _):
-        node = F.get("nodes", place)
-        side = F.when(F.get(values, node["feature"]) <= node["cut"], 1).otherwise(2)
-        return F.when(node["feature"].isNull(), place).otherwise(2 * place + side)
+    def value(values):
+        def down(place, _):
+            node = F.get("nodes", place)
+            side = F.when(F.get(values, node["feature"]) <= node["cut"], 1).otherwise(2)
+            return F.when(node["feature"].isNull(), place).otherwise(2 * place + side)
 
-    levels = F.sequence(F.lit(1), F.round(F.log2(F.size("nodes") + 1)).cast("int"))
-    leaf = F.get("nodes", F.aggregate(levels, F.lit(0), down))
-    known = F.forall(values, lambda v: (v > float("-inf")) & (v <= float("inf")))
-    return rows.join(trees, keys, "left").withColumn(output, F.when(known, leaf["value"])).drop("nodes")
+        known = F.forall(values, lambda v: (v > float("-inf")) & (v <= float("inf")))
+        return F.when(known, F.get("nodes", F.aggregate(levels, F.lit(0), down))["value"])
+
+    # As the only element of an array, a row's values are put together once, not at every node.
+    values = F.array(F.array(*[F.col(f).cast("double") for f in features]))
+    return rows.join(trees, keys, "left").withColumn(output, F.get(F.transform(values, value), F.lit(0))).drop("nodes")

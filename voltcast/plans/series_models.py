@@ -48,7 +48,8 @@ def train_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = write_and_reload(spark, grow_trees(rows.where("split = 'train'"), keys, FEATURES, TARGET),
                              shared(spark, "models", "stations", f"version={run_tag(spark)}-{uuid.uuid4().hex}"))
     miss = lambda forecast: F.abs(F.when(F.col("split") == "test", F.col(TARGET) - F.col(forecast)))
-    return predict(trees, rows, keys, FEATURES).groupBy(*keys).agg(
+    test = predict(trees, rows.where("split = 'test'"), keys, FEATURES)
+    return test.unionByName(rows.where("split = 'train'"), allowMissingColumns=True).groupBy(*keys).agg(
         F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"),
         F.avg(miss("prediction")).alias("mae"), F.sqrt(F.avg(miss("prediction") ** 2)).alias("rmse"),
         F.avg(miss("lag_24")).alias("lag_24_mae"), F.avg(miss("hour_dow_mean")).alias("hour_dow_mean_mae"))
